@@ -95,7 +95,7 @@ def raw_backfill_rows(
     """
     parsed = _parsed(spark, tables_dir)
     silver = cleaning.clean(parsed, now)
-    conformed = curation.conform(silver.withColumnRenamed("cleaned_at", "_cleaned_at"), now)
+    conformed = curation.conform(silver, now)
     fits = conformed.filter(F.col("violation").isNull()).drop("violation")
     aside = conformed.filter(F.col("violation").isNotNull())
     served = read_table(spark, tables_dir, "served_events")
@@ -105,3 +105,29 @@ def raw_backfill_rows(
 def raw_backfill_serving(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
     """Rows a raw-topic backfill adds to the serving table, one per event id."""
     return raw_backfill_rows(spark, tables_dir, now)[0]
+
+
+# --- DuckDB statements over a view `raw_messages` ---------------------------
+
+RAW_PARTITION_OFFSETS_SQL = """
+SELECT topic, "partition",
+       count(*)::BIGINT AS messages,
+       min("offset") AS min_offset,
+       max("offset") AS max_offset,
+       (max("offset") - min("offset") + 1 - count(*))::BIGINT AS missing_offsets,
+       min("timestamp") AT TIME ZONE 'UTC' AS first_ts,
+       max("timestamp") AT TIME ZONE 'UTC' AS last_ts
+FROM raw_messages
+GROUP BY topic, "partition"
+"""
+
+TOP_MESSAGE_KEYS_SQL = """
+SELECT decode(key) AS message_key,
+       count(*)::BIGINT AS messages,
+       count(DISTINCT "partition")::BIGINT AS partitions,
+       count(*)::DOUBLE / (SELECT count(*) FROM raw_messages) AS share
+FROM raw_messages
+GROUP BY key
+ORDER BY messages DESC, message_key ASC NULLS FIRST
+LIMIT 10
+"""

@@ -114,3 +114,184 @@ def device_country_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def empty_minutes(spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """Minutes without a served event; open bounds take the table's span."""
     return diagnostics.empty_minutes(spark, _events(spark, tables_dir), start, end)
+
+
+# --- DuckDB statements of the same reports, over a view `served_events` -----
+# Times are returned as naive UTC timestamps.
+
+EVENT_VOLUME_SQL = """
+SELECT date_trunc('minute', event_ts AT TIME ZONE 'UTC') AS time,
+       event_type AS metric,
+       count(*)::BIGINT AS value
+FROM served_events
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+EVENT_VOLUME_WIDE_SQL = """
+SELECT date_trunc('minute', event_ts AT TIME ZONE 'UTC') AS time,
+       count(*) FILTER (WHERE event_type = 'page_view')::BIGINT AS page_view,
+       count(*) FILTER (WHERE event_type = 'click')::BIGINT AS click,
+       count(*) FILTER (WHERE event_type = 'add_to_cart')::BIGINT AS add_to_cart,
+       count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchase,
+       count(*) FILTER (WHERE event_type = 'search')::BIGINT AS search
+FROM served_events
+GROUP BY 1
+ORDER BY 1
+"""
+
+REVENUE_TOTAL_SQL = """
+SELECT coalesce(sum(amount) FILTER (WHERE event_type = 'purchase'), 0)::DECIMAL(22,2) AS revenue
+FROM served_events
+"""
+
+PURCHASE_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases
+FROM served_events
+"""
+
+SESSION_COUNT_SQL = """
+SELECT count(DISTINCT session_id)::BIGINT AS sessions
+FROM served_events
+"""
+
+CONVERSION_RATE_SQL = """
+SELECT coalesce(count(*) FILTER (WHERE event_type = 'purchase')::DOUBLE
+                / nullif(count(*) FILTER (WHERE event_type = 'page_view'), 0), 0.0) AS cvr
+FROM served_events
+"""
+
+DASHBOARD_STATS_SQL = """
+SELECT coalesce(sum(amount) FILTER (WHERE event_type = 'purchase'), 0)::DECIMAL(22,2) AS revenue,
+       count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
+       count(DISTINCT session_id)::BIGINT AS sessions,
+       coalesce(count(*) FILTER (WHERE event_type = 'purchase')::DOUBLE
+                / nullif(count(*) FILTER (WHERE event_type = 'page_view'), 0), 0.0) AS cvr
+FROM served_events
+"""
+
+TOP_PAGES_SQL = """
+SELECT page, count(*)::BIGINT AS events, count(DISTINCT user_id)::BIGINT AS users
+FROM served_events
+GROUP BY page
+ORDER BY events DESC, page ASC
+LIMIT 10
+"""
+
+EVENTS_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', event_ts AT TIME ZONE 'UTC') AS minute,
+       event_type,
+       count(*)::BIGINT AS events
+FROM served_events
+GROUP BY 1, 2
+ORDER BY 1 DESC, 2
+"""
+
+EVENTS_IN_RANGE_SQL = """
+SELECT event_id, event_type, event_ts AT TIME ZONE 'UTC' AS event_ts, user_id, session_id, page,
+       referrer, device, country, utm_source, latency_ms, amount,
+       ingested_at AT TIME ZONE 'UTC' AS ingested_at
+FROM served_events
+"""
+
+DAILY_REVENUE_BY_COUNTRY_SQL = """
+SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       country,
+       count(*)::BIGINT AS purchases,
+       coalesce(sum(amount), 0)::DECIMAL(22,2) AS revenue
+FROM served_events
+WHERE event_type = 'purchase'
+GROUP BY 1, 2
+"""
+
+FUNNEL_BACKFILL_SQL = """
+SELECT date_trunc('minute', event_ts AT TIME ZONE 'UTC') AS window_start,
+       date_trunc('minute', event_ts AT TIME ZONE 'UTC') + INTERVAL 1 MINUTE AS window_end,
+       count(*) FILTER (WHERE event_type = 'page_view')::BIGINT AS page_views,
+       count(*) FILTER (WHERE event_type = 'click')::BIGINT AS clicks,
+       count(*) FILTER (WHERE event_type = 'add_to_cart')::BIGINT AS add_to_carts,
+       count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
+       coalesce(sum(amount) FILTER (WHERE event_type = 'purchase'), 0)::DECIMAL(22,2) AS revenue
+FROM served_events
+GROUP BY 1, 2
+"""
+
+REVENUE_BY_UTM_SOURCE_SQL = """
+SELECT utm_source,
+       count(DISTINCT session_id)::BIGINT AS sessions,
+       count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
+       coalesce(sum(amount) FILTER (WHERE event_type = 'purchase'), 0)::DECIMAL(22,2) AS revenue
+FROM served_events
+GROUP BY utm_source
+"""
+
+SESSION_SUMMARY_SQL = """
+SELECT session_id,
+       count(*)::BIGINT AS events,
+       min(event_ts) AT TIME ZONE 'UTC' AS first_event_ts,
+       max(event_ts) AT TIME ZONE 'UTC' AS last_event_ts,
+       count(DISTINCT user_id)::BIGINT AS users,
+       count(*) FILTER (WHERE event_type = 'page_view')::BIGINT AS page_views,
+       count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
+       coalesce(sum(amount) FILTER (WHERE event_type = 'purchase'), 0)::DECIMAL(22,2) AS revenue
+FROM served_events
+GROUP BY session_id
+"""
+
+SESSION_FUNNEL_STAGES_SQL = """
+WITH per_session AS (
+    SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+           session_id,
+           max(CASE WHEN event_type = 'page_view' THEN 1 ELSE 0 END) AS viewed,
+           max(CASE WHEN event_type = 'click' THEN 1 ELSE 0 END) AS clicked,
+           max(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) AS carted,
+           max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS purchased
+    FROM served_events
+    GROUP BY 1, 2
+)
+SELECT day,
+       count(*)::BIGINT AS sessions,
+       sum(viewed)::BIGINT AS viewed,
+       sum(clicked)::BIGINT AS clicked,
+       sum(carted)::BIGINT AS carted,
+       sum(purchased)::BIGINT AS purchased
+FROM per_session
+GROUP BY day
+"""
+
+TOP_SESSIONS_SQL = """
+SELECT session_id,
+       count(*)::BIGINT AS events,
+       count(*)::DOUBLE / (SELECT count(*) FROM served_events) AS share
+FROM served_events
+GROUP BY session_id
+ORDER BY events DESC, session_id ASC
+LIMIT 20
+"""
+
+DEVICE_COUNTRY_VALUES_SQL = """
+SELECT device, country, count(*)::BIGINT AS events,
+       coalesce(device IS NOT NULL AND country IS NOT NULL
+                AND device = lower(device) AND country = upper(country)
+                AND NOT regexp_matches(device, '^[\\s\\p{Z}]|[\\s\\p{Z}]$')
+                AND NOT regexp_matches(country, '^[\\s\\p{Z}]|[\\s\\p{Z}]$'), false) AS normalised
+FROM served_events
+GROUP BY device, country
+"""
+
+EMPTY_MINUTES_SQL = """
+WITH bounds AS (
+    SELECT min(event_ts AT TIME ZONE 'UTC') AS lo, max(event_ts AT TIME ZONE 'UTC') AS hi
+    FROM served_events
+),
+grid AS (
+    SELECT unnest(generate_series(
+        CASE WHEN date_trunc('minute', lo) = lo THEN lo ELSE date_trunc('minute', lo) + INTERVAL 1 MINUTE END,
+        hi, INTERVAL 1 MINUTE)) AS minute
+    FROM bounds
+),
+busy AS (
+    SELECT DISTINCT date_trunc('minute', event_ts AT TIME ZONE 'UTC') AS minute FROM served_events
+)
+SELECT grid.minute FROM grid ANTI JOIN busy ON grid.minute = busy.minute
+"""
