@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from eventide import session
 from eventide.operators import cleaning, curation, diagnostics, metrics
-from eventide.sources.tables import read_messages, read_table
+from eventide.sources.tables import read_messages, read_table, spread
 
 RAW = "raw_messages"
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
-    return cleaning.decode_raw(read_messages(spark, tables_dir, RAW))
+    return cleaning.decode_raw(spread(read_messages(spark, tables_dir, RAW)))
 
 
 def decode_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def reject_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
-    return diagnostics.reject_breakdown(cleaning.decode_envelope(read_messages(spark, tables_dir, RAW)))
+    return diagnostics.reject_breakdown(cleaning.decode_envelope(spread(read_messages(spark, tables_dir, RAW))))
 
 
 def duplicate_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,3 +33,17 @@ def read_messages(spark: SparkSession, tables_dir: str, topic_table: str) -> Dat
 def serving_scan(spark: SparkSession, tables_dir: str, table: str = "served_events") -> DataFrame:
     """A serving table for reporting."""
     return read_table(spark, tables_dir, table)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy work (JSON parsing) at least one partition per core.
+
+    A topic table stored as a few large row groups scans as a few tasks.
+    When the scan has fewer partitions than the cluster has cores, a
+    round-robin repartition spreads the raw bytes first; a large input
+    already has more splits than cores and is left as it is, unshuffled.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

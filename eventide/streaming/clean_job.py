@@ -27,6 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventide.operators import cleaning
 from eventide.sources.sinks import TableTarget, write_batch
+from eventide.sources.tables import spread
 from eventide.sources.topics import Topic, write_topic_batch, write_topic_stream
 
 
@@ -68,7 +69,7 @@ class CleanFanOut:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         now = datetime.now(timezone.utc)
-        parsed = cleaning.decode_raw(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = cleaning.decode_raw(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if parsed.isEmpty():
                 return
