@@ -16,8 +16,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Replaying a micro-batch overwrites only its own batch partition.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
