@@ -81,6 +81,9 @@ def write_jdbc(df: DataFrame, target: JdbcTarget, batch_id: int | None = None) -
     props = target.properties or {}
     rows = df if batch_id is None else df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     key = list(target.key)
-    existing = rows.sparkSession.read.jdbc(target.url, target.table, properties=props).select(*key)
-    fresh = rows.join(existing, on=key, how="left_anti")
+    existing = rows.sparkSession.read.jdbc(target.url, target.table, properties=props)
+    if batch_id is not None and "batch_id" in key:
+        # the check only needs this batch's rows; the filter runs in the database
+        existing = existing.filter(F.col("batch_id") == F.lit(batch_id))
+    fresh = rows.join(existing.select(*key), on=key, how="left_anti")
     fresh.write.mode("append").jdbc(target.url, target.table, properties=props)

@@ -35,6 +35,11 @@ def serving_scan(spark: SparkSession, tables_dir: str, table: str = "served_even
     return read_table(spark, tables_dir, table)
 
 
+def serving_scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """A serving table in a relational database; filters are pushed to it."""
+    return spark.read.jdbc(url, table, properties=properties or {})
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy work (JSON parsing) at least one partition per core.
 
