@@ -73,3 +73,49 @@ def revenue_by_utm_source(events: DataFrame) -> DataFrame:
         F.count_if(_is("purchase")).alias("purchases"),
         _revenue().alias("revenue"),
     )
+
+
+def page_transitions(events: DataFrame) -> DataFrame:
+    """Per UTC hour, how often each referrer led to each page.
+
+    The referrer is taken as stored (a page path, an external address, or
+    the empty string for direct visits); events without one are left out.
+    """
+    return (
+        events.filter(F.col("referrer").isNotNull())
+        .groupBy(F.date_trunc("hour", "event_ts").alias("hour"), "referrer", "page")
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )
+
+
+def crawler_sessions(events: DataFrame, min_share: float = 0.01, max_per_minute: int = 30) -> DataFrame:
+    """Sessions that look automated: a large share of all events, or a
+    minute with more events than a person produces.
+
+    Counts are reduced per (session, minute) first, so a hot session is
+    spread over its minutes before the per-session step.
+    """
+    per_minute = events.groupBy("session_id", F.date_trunc("minute", "event_ts").alias("minute")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_session = per_minute.groupBy("session_id").agg(
+        F.sum("n").alias("events"),
+        F.max("n").alias("peak_per_minute"),
+        F.count(F.lit(1)).alias("active_minutes"),
+    )
+    total = events.select(F.count(F.lit(1))).scalar()
+    return per_session.withColumn("share", F.col("events") / total).filter(
+        (F.col("share") >= min_share) | (F.col("peak_per_minute") > max_per_minute)
+    ).select("session_id", "events", "share", "peak_per_minute", "active_minutes")
+
+
+def utm_funnel_daily(events: DataFrame) -> DataFrame:
+    """Per UTC day and traffic source, sessions reaching each funnel stage."""
+    stages = [("page_view", "viewed"), ("click", "clicked"), ("add_to_cart", "carted"), ("purchase", "purchased")]
+    per_session = events.groupBy(F.to_date("event_ts").alias("day"), "utm_source", "session_id").agg(
+        *[F.max(_is(t).cast("int")).alias(name) for t, name in stages]
+    )
+    return per_session.groupBy("day", "utm_source").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.sum(name).cast("bigint").alias(name) for _, name in stages],
+    )

@@ -95,6 +95,20 @@ def top_sessions(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame
     return sessions.top_sessions(_events(spark, tables_dir), k)
 
 
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.page_transitions(_events(spark, tables_dir))
+
+
+def crawler_sessions(
+    spark: SparkSession, tables_dir: str, min_share: float = 0.01, max_per_minute: int = 30
+) -> DataFrame:
+    return sessions.crawler_sessions(_events(spark, tables_dir), min_share, max_per_minute)
+
+
+def utm_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.utm_funnel_daily(_events(spark, tables_dir))
+
+
 def ingest_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.ingest_delay_percentiles(_events(spark, tables_dir))
 
@@ -295,3 +309,46 @@ busy AS (
 )
 SELECT grid.minute FROM grid ANTI JOIN busy ON grid.minute = busy.minute
 """
+
+PAGE_TRANSITIONS_SQL = """
+SELECT date_trunc('hour', event_ts AT TIME ZONE 'UTC') AS hour, referrer, page,
+       count(*)::BIGINT AS transitions
+FROM served_events
+WHERE referrer IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+CRAWLER_SESSIONS_SQL = """
+WITH per_minute AS (
+    SELECT session_id, date_trunc('minute', event_ts AT TIME ZONE 'UTC') AS minute, count(*) AS n
+    FROM served_events
+    GROUP BY 1, 2
+),
+per_session AS (
+    SELECT session_id, sum(n)::BIGINT AS events, max(n)::BIGINT AS peak_per_minute,
+           count(*)::BIGINT AS active_minutes
+    FROM per_minute
+    GROUP BY session_id
+)
+SELECT session_id, events, events::DOUBLE / (SELECT count(*) FROM served_events) AS share,
+       peak_per_minute, active_minutes
+FROM per_session
+WHERE events::DOUBLE / (SELECT count(*) FROM served_events) >= 0.01 OR peak_per_minute > 30
+"""
+
+UTM_FUNNEL_DAILY_SQL = """
+WITH per_session AS (
+    SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, utm_source, session_id,
+           max(CASE WHEN event_type = 'page_view' THEN 1 ELSE 0 END) AS viewed,
+           max(CASE WHEN event_type = 'click' THEN 1 ELSE 0 END) AS clicked,
+           max(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) AS carted,
+           max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS purchased
+    FROM served_events
+    GROUP BY 1, 2, 3
+)
+SELECT day, utm_source, count(*)::BIGINT AS sessions,
+       sum(viewed)::BIGINT AS viewed, sum(clicked)::BIGINT AS clicked,
+       sum(carted)::BIGINT AS carted, sum(purchased)::BIGINT AS purchased
+FROM per_session
+GROUP BY day, utm_source
+"""

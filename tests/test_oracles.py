@@ -33,6 +33,9 @@ CASES = [
     (serving.top_sessions, serving.TOP_SESSIONS_SQL, True),
     (serving.device_country_values, serving.DEVICE_COUNTRY_VALUES_SQL, False),
     (serving.empty_minutes, serving.EMPTY_MINUTES_SQL, False),
+    (serving.page_transitions, serving.PAGE_TRANSITIONS_SQL, False),
+    (serving.crawler_sessions, serving.CRAWLER_SESSIONS_SQL, False),
+    (serving.utm_funnel_daily, serving.UTM_FUNNEL_DAILY_SQL, False),
     (snapshots.latest_funnel, snapshots.LATEST_FUNNEL_SQL, False),
     (snapshots.latest_device_country, snapshots.LATEST_DEVICE_COUNTRY_SQL, False),
     (snapshots.latest_page_metrics, snapshots.LATEST_PAGE_METRICS_SQL, False),
