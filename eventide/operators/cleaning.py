@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions import json_codec
 from eventide.functions.schemas import (
@@ -43,30 +44,38 @@ def decode_envelope(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_events(decoded: DataFrame) -> DataFrame:
-    """Parse `raw_json` into the twelve raw fields and the event time.
+def parse_events(decoded: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Parse `raw_json` into the raw fields and the event time.
 
     The parse is permissive: a field of the wrong JSON type is null (a number
     in a text field keeps its text), and a payload that is null, empty,
     truncated or not an object leaves every field null. The parsed struct is
     expanded through a one-row `inline`, so later filters on its fields are
     evaluated on the parsed row and never re-parse the payload.
+
+    `fields` limits the parse to the named fields plus the ones validation
+    reads; the parser then skips the others (long referrers, for example)
+    instead of building them.
     """
-    keep = [c for c in decoded.columns]
+    schema = RAW_EVENT
+    if fields is not None:
+        keep = set(fields) | {"event_id", "event_type", "ts", "user_id", "session_id", "page"}
+        schema = T.StructType([f for f in RAW_EVENT.fields if f.name in keep])
     parsed = decoded.select(
-        *keep,
-        F.inline(F.array(json_codec.parse_object(F.col("raw_json"), RAW_EVENT))),
+        *decoded.columns,
+        F.inline(F.array(json_codec.parse_object(F.col("raw_json"), schema))),
     )
     return parsed.withColumn("event_ts", parse_instant(F.col("ts")))
 
 
-def decode_raw(messages: DataFrame) -> DataFrame:
-    """Envelope text, the twelve typed event fields and the parsed time."""
-    return parse_events(decode_envelope(messages))
+def decode_raw(messages: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Envelope text, the typed event fields and the parsed time."""
+    return parse_events(decode_envelope(messages), fields)
 
 
-def with_validity(parsed: DataFrame, name: str = "is_valid") -> DataFrame:
-    return parsed.withColumn(name, is_valid())
+def valid(parsed: DataFrame) -> DataFrame:
+    """The parsed events that pass validation, not normalised."""
+    return parsed.filter(is_valid())
 
 
 def normalise(valid: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -122,7 +131,3 @@ def encode_rejects(rejects: DataFrame) -> DataFrame:
 def split(parsed: DataFrame, now: datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Both branches of validation from one parsed input."""
     return clean(parsed, now), reject(parsed, now)
-
-
-def valid_flag() -> Column:
-    return is_valid()

@@ -18,9 +18,9 @@ from eventide.sources.tables import read_messages, read_table, spread
 RAW = "raw_messages"
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _parsed(spark: SparkSession, tables_dir: str, fields: list[str] | None = None) -> DataFrame:
     session.configure(spark)
-    return cleaning.decode_raw(spread(read_messages(spark, tables_dir, RAW)))
+    return cleaning.decode_raw(spread(read_messages(spark, tables_dir, RAW)), fields)
 
 
 def decode_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,14 +51,16 @@ def encode_dlq_messages(spark: SparkSession, tables_dir: str, now: datetime | No
 def funnel_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute funnel counts and revenue straight from the raw topic.
 
-    Only the four fields the funnel needs survive column pruning, and the
-    validity filter runs on the parsed row before the window aggregation.
+    The payload is parsed only for the fields validation and the funnel
+    read; the validity filter runs on the parsed row before the window
+    aggregation. Normalisation is skipped: it changes no funnel measure
+    (a null amount counts as nothing either way).
     """
-    return metrics.funnel_metrics(clean_events(spark, tables_dir))
+    return metrics.funnel_metrics(cleaning.valid(_parsed(spark, tables_dir, ["amount"])))
 
 
 def reject_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diagnostics.reject_rate_per_minute(_parsed(spark, tables_dir))
+    return diagnostics.reject_rate_per_minute(_parsed(spark, tables_dir, []))
 
 
 def reject_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,11 +69,11 @@ def reject_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diagnostics.duplicate_event_ids(_parsed(spark, tables_dir))
+    return diagnostics.duplicate_event_ids(_parsed(spark, tables_dir, []))
 
 
 def future_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diagnostics.future_events(_parsed(spark, tables_dir))
+    return diagnostics.future_events(_parsed(spark, tables_dir, []))
 
 
 def raw_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:

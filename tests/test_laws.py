@@ -274,3 +274,17 @@ def test_topic_diagnostics_totals(spark, request, folder):
     for r in parsed:
         counts[r.event_id] += 1
     assert {r.event_id: r.messages for r in dups} == {k: v for k, v in counts.items() if v > 1}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_funnel_from_raw_equals_funnel_of_clean_events(spark, request, folder):
+    from eventide.operators import metrics
+
+    tables = request.getfixturevalue(folder)
+    fast = ingest.funnel_from_raw(spark, tables)
+    full = metrics.funnel_metrics(ingest.clean_events(spark, tables, NOW))
+    a = {r.window_start: tuple(r) for r in fast.collect()}
+    b = {r.window_start: tuple(r) for r in full.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][:6] == b[k][:6] and a[k][6] == pytest.approx(b[k][6], abs=1e-6)
