@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions import json_codec
 from eventide.functions.money import fits_money, to_money
@@ -15,19 +16,23 @@ from eventide.functions.time import now_or, parse_instant
 EVENT_FIELDS = [c for c in SERVING_COLUMNS if c != "ingested_at"]
 
 
-def decode_cleaned(messages: DataFrame) -> DataFrame:
+def decode_cleaned(messages: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Cleaned-topic messages → typed event rows, without re-validation.
 
     `event_ts` is read back as an instant (null if unreadable); `cleaned_at`
-    stays text. No default, trim or case change is applied.
+    stays text. No default, trim or case change is applied. `fields` limits
+    the parse to the named fields (and `event_ts`); the parser skips the
+    rest.
     """
+    schema = CLEANED_EVENT
+    if fields is not None:
+        keep = set(fields) | {"event_ts"}
+        schema = T.StructType([f for f in CLEANED_EVENT.fields if f.name in keep])
     decoded = messages.select(
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_ts"),
-        F.inline(
-            F.array(json_codec.parse_object(F.col("value").cast("string"), CLEANED_EVENT))
-        ),
+        F.inline(F.array(json_codec.parse_object(F.col("value").cast("string"), schema))),
     )
     return decoded.withColumn("event_ts", parse_instant(F.col("event_ts")))
 

@@ -134,7 +134,7 @@ def _metric_sinks(root: str) -> dict[str, curate_job.SnapshotSink]:
             serving=TableTarget(f"{root}/serving/funnel_1m"),
             topic=FileTopic(f"{root}/curated_topic"),
             money=("revenue",),
-            topic_fields=curate_job.FUNNEL_FIELDS,
+            topic_fields=curate_job.FUNNEL_MESSAGE_FIELDS,
             topic_key="funnel",
         ),
         "device_country": curate_job.SnapshotSink(
@@ -151,6 +151,12 @@ _AGGREGATES = {
     "device_country": metrics.device_country_metrics,
 }
 
+_FIELDS = {
+    "page_metrics": metrics.PAGE_METRIC_FIELDS,
+    "funnel": metrics.FUNNEL_FIELDS,
+    "device_country": metrics.DEVICE_COUNTRY_FIELDS,
+}
+
 _GOLD_SHAPES = {
     "page_metrics": PAGE_METRIC_SNAPSHOT,
     "funnel": FUNNEL_SNAPSHOT,
@@ -178,7 +184,8 @@ def _metric_stream(spark: SparkSession, tables_dir: str, log_name: str) -> DataF
     root = session.run_dir(spark, f"{log_name}-stream")
     sink = _metric_sinks(root)[log_name]
     query = curate_job.start_metric(
-        _cleaned_stream(spark, tables_dir), _AGGREGATES[log_name], sink, f"{root}/checkpoint", DRAIN
+        _cleaned_stream(spark, tables_dir), _AGGREGATES[log_name], sink, f"{root}/checkpoint", DRAIN,
+        fields=_FIELDS[log_name],
     )
     _await([query])
     return _latest_gold(spark, sink, log_name)
@@ -205,7 +212,8 @@ def sessions_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFram
     root = session.run_dir(spark, "sessions-per-minute")
     sink = curate_job.SnapshotSink(gold=TableTarget(f"{root}/gold/sessions_per_minute"))
     query = curate_job.start_metric(
-        _cleaned_stream(spark, tables_dir), metrics.session_activity, sink, f"{root}/checkpoint", DRAIN
+        _cleaned_stream(spark, tables_dir), metrics.session_activity, sink, f"{root}/checkpoint", DRAIN,
+        fields=metrics.SESSION_ACTIVITY_FIELDS,
     )
     _await([query])
     from pyspark.sql import types as T
