@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 # Wire format of instants inside JSON values (UTC renders `Z`).
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
-_ENCODE_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "true"}
+_ENCODE_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "timeZone": "UTC", "ignoreNullFields": "true"}
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:

@@ -60,28 +60,36 @@ def funnel_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute of broker time: messages, rejects and the reject share."""
     return diagnostics.reject_rate_per_minute(_parsed(spark, tables_dir, []))
 
 
 def reject_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages counted per validation condition they fail (seven rows)."""
     session.configure(spark)
     return diagnostics.reject_breakdown(cleaning.decode_envelope(spread(read_messages(spark, tables_dir, RAW))))
 
 
 def duplicate_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids sent more than once, with their distinct payloads and time span."""
     return diagnostics.duplicate_event_ids(_parsed(spark, tables_dir, []))
 
 
 def future_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid events dated more than two minutes after their broker time."""
     return diagnostics.future_events(_parsed(spark, tables_dir, []))
 
 
 def raw_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: messages, offset range, missing offsets and time span."""
     session.configure(spark)
     return diagnostics.partition_offsets(read_messages(spark, tables_dir, RAW))
 
 
 def top_message_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k message keys carrying the most messages, with their partition spread
+    and share.
+    """
     session.configure(spark)
     return diagnostics.top_message_keys(read_messages(spark, tables_dir, RAW), k)
 

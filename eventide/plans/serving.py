@@ -26,40 +26,61 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_volume(spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Events per minute and type in the range, oldest first, in long form (time,
+    metric, value) for the volume chart.
+    """
     return reports.event_volume(_events(spark, tables_dir), start, end)
 
 
 def event_volume_wide(spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Events per minute in the range with one column per known event type; other
+    types still make their minute appear.
+    """
     return reports.event_volume_wide(_events(spark, tables_dir), start, end)
 
 
 def revenue_total(spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Exact decimal sum of purchase amounts in the range; 0.00 when there are
+    none.
+    """
     return reports.revenue_total(_events(spark, tables_dir), start, end)
 
 
 def purchase_count(spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Number of purchase events in the range."""
     return reports.purchase_count(_events(spark, tables_dir), start, end)
 
 
 def session_count(spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Exact number of distinct session ids with an event in the range."""
     return reports.session_count(_events(spark, tables_dir), start, end)
 
 
 def conversion_rate(spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Purchase events divided by page-view events in the range; 0.0 without page
+    views.
+    """
     return reports.conversion_rate(_events(spark, tables_dir), start, end)
 
 
 def dashboard_stats(spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """The dashboard's four headline figures (revenue, purchases, sessions, cvr) in
+    one row and one pass.
+    """
     return reports.dashboard_stats(_events(spark, tables_dir), start, end)
 
 
 def top_pages(
     spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None, k: int = 10
 ) -> DataFrame:
+    """The k pages with the most events in the range, with exact distinct users;
+    ties by page.
+    """
     return reports.top_pages(_events(spark, tables_dir), start, end, k)
 
 
 def events_in_range(spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Drill-down: every served event whose event time falls in the range."""
     return reports.events_in_range(_events(spark, tables_dir), start, end)
 
 
@@ -71,6 +92,7 @@ def events_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and exact revenue per UTC day and stored country."""
     return reports.daily_revenue_by_country(_events(spark, tables_dir))
 
 
@@ -80,48 +102,69 @@ def funnel_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_utm_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct sessions, purchases and exact revenue per traffic source."""
     return sessions.revenue_by_utm_source(_events(spark, tables_dir))
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per session id: span, events, users, page views, purchases and
+    revenue.
+    """
     return sessions.session_summary(_events(spark, tables_dir))
 
 
 def session_funnel_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, sessions that reached each funnel stage, in any order."""
     return sessions.session_funnel_stages(_events(spark, tables_dir))
 
 
 def top_sessions(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k busiest sessions and their share of all events, to spot crawlers and
+    skew.
+    """
     return sessions.top_sessions(_events(spark, tables_dir), k)
 
 
 def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, how often each referrer led to each page."""
     return sessions.page_transitions(_events(spark, tables_dir))
 
 
 def crawler_sessions(
     spark: SparkSession, tables_dir: str, min_share: float = 0.01, max_per_minute: int = 30
 ) -> DataFrame:
+    """Sessions with a large share of all events or a burst no person produces."""
     return sessions.crawler_sessions(_events(spark, tables_dir), min_share, max_per_minute)
 
 
 def utm_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and traffic source, sessions reaching each funnel stage."""
     return sessions.utm_funnel_daily(_events(spark, tables_dir))
 
 
 def ingest_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of event time: rows and approximate p50/p95/p99 of the load delay
+    in seconds.
+    """
     return diagnostics.ingest_delay_percentiles(_events(spark, tables_dir))
 
 
 def latency_percentiles_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: rows with a latency and its approximate median and 95th
+    percentile.
+    """
     return diagnostics.latency_percentiles_by_page(_events(spark, tables_dir))
 
 
 def approx_sessions_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute: exact events and estimated distinct sessions and users."""
     return diagnostics.approx_sessions_per_minute(_events(spark, tables_dir))
 
 
 def device_country_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored (device, country) pair with its events, flagged when not in
+    normalised form.
+    """
     return diagnostics.device_country_values(_events(spark, tables_dir))
 
 

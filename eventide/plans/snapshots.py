@@ -41,14 +41,21 @@ def _log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def latest_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The funnel log reduced to its latest snapshot per minute window."""
     return snap.latest(_log(spark, tables_dir, FUNNEL), snap.log_keys("funnel"))
 
 
 def latest_device_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The device × country log reduced to its latest snapshot per window, device
+    and country.
+    """
     return snap.latest(_log(spark, tables_dir, DEVICE_COUNTRY), snap.log_keys("device_country"))
 
 
 def latest_page_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page-metric log reduced to its latest snapshot per window, page and
+    event type.
+    """
     return snap.latest(_log(spark, tables_dir, PAGE_METRICS), snap.log_keys("page_metrics"))
 
 
@@ -69,38 +76,56 @@ def encode_funnel_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def funnel_series(spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Latest funnel snapshot per window in the range, oldest first, for the funnel
+    chart.
+    """
     return reports.funnel_series(_log(spark, tables_dir, FUNNEL), start, end)
 
 
 def top_device_country(
     spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None, k: int = 20
 ) -> DataFrame:
+    """The k device × country pairs with the most events in the range, from the
+    latest snapshots.
+    """
     return reports.top_device_country(_log(spark, tables_dir, DEVICE_COUNTRY), start, end, k)
 
 
 def device_country_log_totals(
     spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None, k: int = 20
 ) -> DataFrame:
+    """The same ranking summed over every logged snapshot, repeats included, as a
+    dashboard reading the raw log shows it.
+    """
     return reports.device_country_log_totals(_log(spark, tables_dir, DEVICE_COUNTRY), start, end, k)
 
 
 def page_latency_series(spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Latest mean page-view latency per window and page in the range, for the
+    latency chart.
+    """
     return reports.page_latency_series(_log(spark, tables_dir, PAGE_METRICS), start, end)
 
 
 def cvr_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases divided by page views per window, from the latest funnel
+    snapshots.
+    """
     return reports.cvr_per_minute(_log(spark, tables_dir, FUNNEL))
 
 
 def funnel_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest funnel snapshots rolled up to UTC hours."""
     return reports.funnel_hourly(_log(spark, tables_dir, FUNNEL))
 
 
 def device_country_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest device × country snapshots rolled up to UTC hours."""
     return reports.device_country_hourly(_log(spark, tables_dir, DEVICE_COUNTRY))
 
 
 def page_metrics_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest page metrics rolled up to UTC hours, mean latency weighted by events."""
     return reports.page_metrics_hourly(_log(spark, tables_dir, PAGE_METRICS))
 
 
