@@ -59,3 +59,21 @@ def assert_same_rows(actual, expected, ordered: bool = False, rel: float = 1e-9)
                 assert math.isclose(va, ve, rel_tol=rel, abs_tol=1e-6), f"row {i}: {ra} vs {re}"
             else:
                 assert va == ve, f"row {i}: {ra} vs {re}"
+
+
+def duckdb_rows_in_range(tables_dir: str, sql: str, start, end) -> tuple[list[str], list[tuple]]:
+    """Run `sql` with the event table and snapshot logs cut to [start, end].
+
+    The event table is filtered on event time and the logs on window start,
+    so the whole-table statement answers the ranged question.
+    """
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    lo, hi = start.strftime("%Y-%m-%d %H:%M:%S.%f+00"), end.strftime("%Y-%m-%d %H:%M:%S.%f+00")
+    for name in TABLES:
+        src = f"read_parquet('{tables_dir}/{name}.parquet')"
+        column = "event_ts" if name == "served_events" else "window_start" if name.endswith("snapshots") else None
+        where = f" WHERE {column} BETWEEN TIMESTAMPTZ '{lo}' AND TIMESTAMPTZ '{hi}'" if column else ""
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM {src}{where}")
+    cur = con.execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()

@@ -115,3 +115,13 @@ def test_metrics_total_the_input(events):
     assert metrics.device_country_metrics(events).agg(F.sum("event_count")).first()[0] == n
     revenue = metrics.funnel_metrics(events).agg(F.sum("revenue")).first()[0]
     assert revenue == pytest.approx(120.0)
+
+
+def test_empty_minutes_in_a_given_range(spark, served):
+    from eventide.operators import diagnostics
+
+    start = T0 - timedelta(seconds=30)
+    end = T0 + timedelta(minutes=5)
+    got = sorted(r.minute for r in diagnostics.empty_minutes(spark, served, start, end).collect())
+    # events fall in 10:00, 10:01 and 10:02; 09:59 is before the first whole minute in range
+    assert got == [_at(3), _at(4), _at(5)]

@@ -68,3 +68,15 @@ def test_latest_snapshot_is_a_grouped_aggregate(spark, sf0001):
 def test_payload_is_parsed_once(spark, sf0001):
     text = plan_text(ingest.clean_events(spark, sf0001))
     assert text.count("from_json(") == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [serving.session_summary, serving.top_sessions, serving.crawler_sessions, serving.revenue_by_utm_source, ingest.top_message_keys],
+    ids=lambda j: j.__name__,
+)
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf0001, job):
+    """A session or key holding a large share of rows is reduced map-side first."""
+    text = plan_text(job(spark, sf0001))
+    first_exchange = text.index("Exchange")
+    assert "HashAggregate" in text[:first_exchange] or "partial_" in text
