@@ -200,3 +200,60 @@ def test_stream_in_one_batch_equals_batch_funnel(spark, sf001):
     for k in a:
         assert a[k][:6] == b[k][:6]
         assert abs(a[k][6] - b[k][6]) < 1e-6
+
+
+def _raw_topic_files(spark, folder: str, parts: int, per_part: int) -> None:
+    """Generated raw messages, one envelope file per part, in broker order."""
+    from eventide.operators import synthetic
+
+    messages = synthetic.generate_raw_messages(spark, parts * per_part, seed=11).toPandas()
+    for i in range(parts):
+        chunk = messages.iloc[i * per_part : (i + 1) * per_part]
+        n = len(chunk)
+        table = pa.table(
+            {
+                "key": pa.array([k.encode() for k in chunk["key"]], pa.binary()),
+                "value": pa.array([v.encode() for v in chunk["value"]], pa.binary()),
+                "topic": pa.array(["raw"] * n),
+                "partition": pa.array([0] * n, pa.int32()),
+                "offset": pa.array(range(i * per_part, i * per_part + n), pa.int64()),
+                "timestamp": pa.array([DAY + timedelta(seconds=i)] * n, pa.timestamp("us", tz="UTC")),
+                "timestampType": pa.array([0] * n, pa.int32()),
+            }
+        )
+        path = os.path.join(folder, f"raw-{i:03d}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i * 10,) * 2)
+
+
+def test_clean_job_restart_neither_loses_nor_duplicates(spark):
+    from eventide.operators import cleaning
+
+    source, root = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="run-")
+    staged = tempfile.mkdtemp(prefix="staged-")
+    _raw_topic_files(spark, staged, parts=4, per_part=500)
+    outputs = clean_job.CleanOutputs(
+        silver=TableTarget(f"{root}/silver"), cleaned=FileTopic(f"{root}/cleaned"), dlq=FileTopic(f"{root}/dlq")
+    )
+
+    def run():
+        stream = read_topic_stream(spark, FileTopic(source), max_per_trigger=1)
+        clean_job.start_clean_job(stream, outputs, f"{root}/checkpoints", DRAIN).awaitTermination()
+
+    names = sorted(os.listdir(staged))
+    for name in names[:2]:
+        os.link(os.path.join(staged, name), os.path.join(source, name))
+    run()
+    for name in names[2:]:
+        os.link(os.path.join(staged, name), os.path.join(source, name))
+    run()
+    silver = spark.read.parquet(outputs.silver.path)
+    assert sorted(r.batch_id for r in silver.select("batch_id").distinct().collect()) == [0, 1, 2, 3]
+    batch = cleaning.clean(cleaning.decode_raw(spark.read.parquet(staged)))
+    cols = ["kafka_key", "raw_json", "event_id", "event_type", "device", "country", "amount", "event_ts"]
+    assert silver.count() == batch.count()
+    assert silver.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    # replaying a committed batch rewrites it in place
+    fan_out = clean_job.CleanFanOut(outputs)
+    fan_out(spark.read.parquet(os.path.join(staged, names[3])), 3)
+    assert spark.read.parquet(outputs.silver.path).count() == batch.count()
