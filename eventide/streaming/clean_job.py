@@ -28,7 +28,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from eventide.operators import cleaning
 from eventide.sources.sinks import TableTarget, write_batch
 from eventide.sources.tables import spread
-from eventide.sources.topics import Topic, write_topic_batch, write_topic_stream
+from eventide.sources.topics import KafkaTopic, Topic, write_topic_batch, write_topic_stream
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,6 @@ class CleanSettings:
 
     @staticmethod
     def from_env(environ=os.environ) -> CleanSettings:
-        from eventide.sources.topics import KafkaTopic
-
         servers = environ.get("KAFKA_BOOTSTRAP", "localhost:9092")
         tables = environ.get("TABLE_ROOT", "tables").rstrip("/")
         return CleanSettings(
