@@ -119,3 +119,30 @@ def utm_funnel_daily(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         *[F.sum(name).cast("bigint").alias(name) for _, name in stages],
     )
+
+
+def exit_pages(events: DataFrame) -> DataFrame:
+    """Per UTC day, how many sessions ended on each page.
+
+    A session's last page that day is the page of its latest event; events
+    at the same instant are ordered by page, so the choice is stable. The
+    latest event is a grouped `max` over (time, page), combined map-side.
+    """
+    last = events.groupBy(F.to_date("event_ts").alias("day"), "session_id").agg(
+        F.max(F.struct("event_ts", "page")).alias("_last")
+    )
+    return last.groupBy("day", F.col("_last.page").alias("page")).agg(F.count(F.lit(1)).alias("exits"))
+
+
+def cart_abandonment(events: DataFrame) -> DataFrame:
+    """Per UTC day and traffic source: sessions that added to the cart, those
+    of them with no purchase that day, and the abandoned share."""
+    per_session = events.groupBy(F.to_date("event_ts").alias("day"), "utm_source", "session_id").agg(
+        F.max(_is("add_to_cart").cast("int")).alias("_carted"),
+        F.max(_is("purchase").cast("int")).alias("_purchased"),
+    )
+    carted = per_session.filter(F.col("_carted") == 1)
+    return carted.groupBy("day", "utm_source").agg(
+        F.count(F.lit(1)).alias("carted_sessions"),
+        F.count_if(F.col("_purchased") == 0).alias("abandoned_sessions"),
+    ).withColumn("abandonment_rate", F.col("abandoned_sessions") / F.col("carted_sessions"))

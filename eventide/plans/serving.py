@@ -142,6 +142,16 @@ def utm_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.utm_funnel_daily(_events(spark, tables_dir))
 
 
+def exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, how many sessions ended on each page."""
+    return sessions.exit_pages(_events(spark, tables_dir))
+
+
+def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and traffic source, sessions that carted and did not buy."""
+    return sessions.cart_abandonment(_events(spark, tables_dir))
+
+
 def ingest_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour of event time: rows and approximate p50/p95/p99 of the load delay
     in seconds.
@@ -395,3 +405,32 @@ SELECT day, utm_source, count(*)::BIGINT AS sessions,
 FROM per_session
 GROUP BY day, utm_source
 """
+
+EXIT_PAGES_SQL = """
+WITH last AS (
+    SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, session_id,
+           max({'t': event_ts, 'p': page}) AS last_event
+    FROM served_events
+    GROUP BY 1, 2
+)
+SELECT day, last_event.p AS page, count(*)::BIGINT AS exits
+FROM last
+GROUP BY 1, 2
+"""
+
+CART_ABANDONMENT_SQL = """
+WITH per_session AS (
+    SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, utm_source, session_id,
+           max(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) AS carted,
+           max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS purchased
+    FROM served_events
+    GROUP BY 1, 2, 3
+)
+SELECT day, utm_source,
+       count(*)::BIGINT AS carted_sessions,
+       count(*) FILTER (WHERE purchased = 0)::BIGINT AS abandoned_sessions,
+       (count(*) FILTER (WHERE purchased = 0))::DOUBLE / count(*) AS abandonment_rate
+FROM per_session
+WHERE carted = 1
+GROUP BY day, utm_source
+"""

@@ -38,6 +38,8 @@ CASES = [
     (serving.page_transitions, serving.PAGE_TRANSITIONS_SQL, False),
     (serving.crawler_sessions, serving.CRAWLER_SESSIONS_SQL, False),
     (serving.utm_funnel_daily, serving.UTM_FUNNEL_DAILY_SQL, False),
+    (serving.exit_pages, serving.EXIT_PAGES_SQL, False),
+    (serving.cart_abandonment, serving.CART_ABANDONMENT_SQL, False),
     (snapshots.latest_funnel, snapshots.LATEST_FUNNEL_SQL, False),
     (snapshots.latest_device_country, snapshots.LATEST_DEVICE_COUNTRY_SQL, False),
     (snapshots.latest_page_metrics, snapshots.LATEST_PAGE_METRICS_SQL, False),
