@@ -6,7 +6,8 @@
 
 The jobs read their settings from the environment: KAFKA_BOOTSTRAP,
 RAW_TOPIC, CLEANED_TOPIC, DLQ_TOPIC, CURATED_TOPIC, TABLE_ROOT, TABLE_FORMAT,
-CHECKPOINT_ROOT, STARTING_OFFSETS and, for a relational serving database,
+CHECKPOINT_ROOT, STARTING_OFFSETS, MAX_OFFSETS_PER_TRIGGER (bounds every
+micro-batch) and, for a relational serving database,
 SERVING_JDBC_URL, SERVING_JDBC_USER, SERVING_JDBC_PASSWORD.
 """
 
@@ -29,10 +30,18 @@ def _topic(name: str, default: str) -> KafkaTopic:
     return KafkaTopic(os.environ.get("KAFKA_BOOTSTRAP", "localhost:9092"), os.environ.get(name, default))
 
 
+def _max_per_trigger() -> int | None:
+    value = os.environ.get("MAX_OFFSETS_PER_TRIGGER")
+    return int(value) if value else None
+
+
 def run_clean_job(spark: SparkSession) -> None:
     settings = clean_job.CleanSettings.from_env()
     raw = read_topic_stream(
-        spark, _topic("RAW_TOPIC", "clickstream.raw"), starting=os.environ.get("STARTING_OFFSETS", "latest")
+        spark,
+        _topic("RAW_TOPIC", "clickstream.raw"),
+        starting=os.environ.get("STARTING_OFFSETS", "latest"),
+        max_per_trigger=_max_per_trigger(),
     )
     clean_job.start_clean_job(raw, settings.outputs, settings.checkpoint_root).awaitTermination()
 
@@ -42,7 +51,9 @@ def run_curate_job(spark: SparkSession) -> None:
     root = os.environ.get("CHECKPOINT_ROOT", "checkpoints").rstrip("/")
     starting = os.environ.get("STARTING_OFFSETS", "latest")
     queries = curate_job.start_curate_job(
-        lambda: read_topic_stream(spark, _topic("CLEANED_TOPIC", "clickstream.cleaned"), starting=starting),
+        lambda: read_topic_stream(
+            spark, _topic("CLEANED_TOPIC", "clickstream.cleaned"), starting=starting, max_per_trigger=_max_per_trigger()
+        ),
         outputs,
         root,
     )
