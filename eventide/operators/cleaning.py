@@ -26,7 +26,9 @@ from eventide.functions.validation import (
     DEFAULT_COUNTRY,
     DEFAULT_DEVICE,
     DEFAULT_LATENCY_MS,
+    EVENT_TYPES,
     REJECT_REASON,
+    REQUIRED_FIELDS,
     is_valid,
 )
 
@@ -78,21 +80,40 @@ def valid(parsed: DataFrame) -> DataFrame:
     return parsed.filter(is_valid())
 
 
-def normalise(valid: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Fill defaults, fix case and stamp `cleaned_at`: the silver record.
+def require_fields(parsed: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Events whose required fields (by default the validation set) are present."""
+    cond = F.lit(True)
+    for name in fields or REQUIRED_FIELDS:
+        cond = cond & F.col(name).isNotNull()
+    return parsed.filter(cond)
 
-    Device is lower-cased and country upper-cased by Unicode rules, nothing
-    is trimmed. Null amount and latency become 0.
-    """
-    return valid.withColumns(
+
+def allow_event_types(parsed: DataFrame, event_types: list[str] | None = None) -> DataFrame:
+    """Events whose type is exactly one of the known types (case and spaces count)."""
+    return parsed.filter(F.col("event_type").isin(event_types or EVENT_TYPES))
+
+
+def fill_defaults(events: DataFrame) -> DataFrame:
+    """Null amount → 0.0, latency → 0, device → `unknown`, country → `ZZ`."""
+    return events.withColumns(
         {
             "amount": F.coalesce(F.col("amount"), F.lit(DEFAULT_AMOUNT)),
             "latency_ms": F.coalesce(F.col("latency_ms"), F.lit(DEFAULT_LATENCY_MS)),
-            "device": F.lower(F.coalesce(F.col("device"), F.lit(DEFAULT_DEVICE))),
-            "country": F.upper(F.coalesce(F.col("country"), F.lit(DEFAULT_COUNTRY))),
-            "cleaned_at": now_or(now),
+            "device": F.coalesce(F.col("device"), F.lit(DEFAULT_DEVICE)),
+            "country": F.coalesce(F.col("country"), F.lit(DEFAULT_COUNTRY)),
         }
-    ).select(*SILVER_COLUMNS)
+    )
+
+
+def normalize_case(events: DataFrame) -> DataFrame:
+    """Lower-case device and upper-case country by Unicode rules; no trimming."""
+    return events.withColumns({"device": F.lower(F.col("device")), "country": F.upper(F.col("country"))})
+
+
+def normalise(valid: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Fill defaults, fix case and stamp `cleaned_at`: the silver record."""
+    stamped = normalize_case(fill_defaults(valid)).withColumn("cleaned_at", now_or(now))
+    return stamped.select(*SILVER_COLUMNS)
 
 
 def clean(parsed: DataFrame, now: datetime | None = None) -> DataFrame:

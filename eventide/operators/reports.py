@@ -27,6 +27,11 @@ def time_range(df: DataFrame, column: str, start: Bound = None, end: Bound = Non
     return df.filter(in_range(F.col(column), start, end))
 
 
+def order_by_time(df: DataFrame, column: str, descending: bool = False) -> DataFrame:
+    """Rows in time order, oldest first unless `descending`."""
+    return df.orderBy(F.col(column).desc() if descending else F.col(column).asc())
+
+
 def top_k(df: DataFrame, k: int, by: Column, tiebreak: list[str]) -> DataFrame:
     """The k largest rows by `by`, ties by `tiebreak` ascending.
 
@@ -75,11 +80,10 @@ def event_volume_wide(events: DataFrame, start: Bound = None, end: Bound = None)
     find the pivot values, and an unknown type still makes its minute appear.
     """
     ranged = time_range(events, "event_ts", start, end)
-    return (
-        ranged.groupBy(F.date_trunc("minute", "event_ts").alias("time"))
-        .agg(*[F.count_if(_is(t)).alias(t) for t in EVENT_TYPES])
-        .orderBy("time")
+    per_minute = ranged.groupBy(F.date_trunc("minute", "event_ts").alias("time")).agg(
+        *[F.count_if(_is(t)).alias(t) for t in EVENT_TYPES]
     )
+    return order_by_time(per_minute, "time")
 
 
 def revenue_total(events: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
@@ -176,14 +180,15 @@ def funnel_series(log: DataFrame, start: Bound = None, end: Bound = None) -> Dat
     """Latest funnel snapshot per window in range, oldest first."""
     ranged = time_range(log, "window_start", start, end)
     current = snapshots.latest(ranged, ["window_start"])
-    return current.select(
+    series = current.select(
         F.col("window_start").alias("time"),
         "page_views",
         "clicks",
         "add_to_carts",
         "purchases",
         "revenue",
-    ).orderBy("time")
+    )
+    return order_by_time(series, "time")
 
 
 def device_country_totals(rows: DataFrame, k: int) -> DataFrame:

@@ -160,3 +160,12 @@ def test_reject_breakdown_counts_each_condition(spark):
         "bad_event_type": 0,
         "bad_timestamp": 1,
     }
+
+
+def test_steps_compose_to_clean(spark, sf001):
+    from eventide.sources.tables import read_table
+
+    parsed = cleaning.decode_raw(read_table(spark, sf001, "raw_messages"))
+    stepwise = cleaning.normalise(cleaning.allow_event_types(cleaning.require_fields(parsed)), NOW)
+    assert stepwise.exceptAll(cleaning.clean(parsed, NOW)).count() == 0
+    assert stepwise.count() == cleaning.clean(parsed, NOW).count()
