@@ -16,6 +16,7 @@ from eventide import session
 from eventide.operators import reports
 from eventide.operators import snapshots as snap
 from eventide.functions.json_codec import encode_object
+from eventide.sources.sinks import has_rows
 from eventide.sources.tables import read_table, serving_scan
 
 Bound = datetime | None
@@ -299,3 +300,24 @@ WHERE s.page_views IS DISTINCT FROM t.page_views
    OR s.purchases IS DISTINCT FROM t.purchases
    OR s.revenue IS DISTINCT FROM t.revenue
 """
+
+
+def compact_log(
+    spark: SparkSession, tables_dir: str, log_table: str, target_path: str, fmt: str = "parquet"
+) -> DataFrame:
+    """Write a snapshot log's latest rows as a table keyed like the log.
+
+    Reports can then read one row per key instead of reducing the whole
+    append-only log each time. Each compaction goes to its own folder,
+    `through_batch=<n>` for the highest batch id it covers; when that folder
+    already holds rows the log has not grown and nothing is written. Older
+    compactions are left in place. Returns the compaction covering the log.
+    """
+    names = {FUNNEL: "funnel", DEVICE_COUNTRY: "device_country", PAGE_METRICS: "page_metrics"}
+    keys = snap.log_keys(names[log_table])
+    log = _log(spark, tables_dir, log_table)
+    through = log.agg(F.max("batch_id")).first()[0]
+    folder = f"{target_path.rstrip('/')}/through_batch={through}"
+    if not has_rows(spark, folder, fmt):
+        snap.latest(log, keys).repartition("window_start").write.format(fmt).mode("append").save(folder)
+    return spark.read.format(fmt).load(folder)

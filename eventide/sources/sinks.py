@@ -37,8 +37,10 @@ class JdbcTarget:
 def write_batch(df: DataFrame, target: TableTarget, batch_id: int) -> None:
     """Write one micro-batch as the table's `batch_id=<n>` partition.
 
-    Dynamic partition overwrite replaces that one partition only, so a
-    replayed batch rewrites its own rows and leaves every other batch alone.
+    Dynamic partition overwrite replaces that one partition only: the rows
+    this job wrote for the same batch id before a restart, complete or not.
+    A replayed batch therefore lands once, and every other batch and file in
+    the table is left alone.
     """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -58,6 +60,14 @@ def ensure_table(spark: SparkSession, target: TableTarget, schema: T.StructType)
         spark.createDataFrame([], schema).write.format(target.fmt).mode("append").save(target.path)
 
 
+def has_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when `path` holds a readable table with at least one row."""
+    try:
+        return not spark.read.format(fmt).load(path).limit(1).isEmpty()
+    except AnalysisException:
+        return False
+
+
 def read_batches(
     spark: SparkSession, target: TableTarget, schema: T.StructType, exclude_batch: int | None = None
 ) -> DataFrame:

@@ -115,19 +115,20 @@ def write_topic_stream(messages: DataFrame, topic: Topic, checkpoint: str):
 
 
 def write_topic_batch(messages: DataFrame, topic: Topic, batch_id: int) -> None:
-    """Publish one micro-batch of (key, value) messages.
+    """Publish one micro-batch of (key, value) messages, at least once.
 
-    Kafka delivery is at least once. A file topic overwrites the batch's own
-    folder, so a replayed batch is written once.
+    A file topic appends the batch under its own `batch_id=<n>` folder, so a
+    replayed batch may publish its messages again, as Kafka would; nothing
+    already published is removed.
     """
     out = as_messages(messages)
     if isinstance(topic, KafkaTopic):
         out.write.format("kafka").options(**topic.kafka_options()).option("topic", topic.topic).save()
         return
-    out.write.mode("overwrite").parquet(f"{topic.path.rstrip('/')}/batch_id={batch_id}")
+    out.write.mode("append").parquet(f"{topic.path.rstrip('/')}/batch_id={batch_id}")
 
 
 def read_published(spark: SparkSession, topic: FileTopic) -> DataFrame:
-    """The distinct (key, value) messages published to a file topic, as text."""
+    """Every (key, value) message published to a file topic, as text."""
     df = spark.read.option("recursiveFileLookup", "true").schema("key binary, value binary").parquet(topic.path)
     return df.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))

@@ -288,3 +288,16 @@ def test_funnel_from_raw_equals_funnel_of_clean_events(spark, request, folder):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k][:6] == b[k][:6] and a[k][6] == pytest.approx(b[k][6], abs=1e-6)
+
+
+def test_compacted_log_equals_latest(spark, sf001):
+    import tempfile
+
+    target = tempfile.mkdtemp(prefix="compact-") + "/funnel_latest"
+    first = snapshots.compact_log(spark, sf001, "funnel_snapshots", target)
+    assert first.exceptAll(snapshots.latest_funnel(spark, sf001)).count() == 0
+    rows = first.count()
+    assert first.select("window_start").distinct().count() == rows
+    # a second run replaces the table with the same rows (read it afresh)
+    again = snapshots.compact_log(spark, sf001, "funnel_snapshots", target)
+    assert again.count() == rows
