@@ -7,7 +7,8 @@
 The jobs read their settings from the environment: KAFKA_BOOTSTRAP,
 RAW_TOPIC, CLEANED_TOPIC, DLQ_TOPIC, CURATED_TOPIC, TABLE_ROOT, TABLE_FORMAT,
 CHECKPOINT_ROOT, STARTING_OFFSETS, MAX_OFFSETS_PER_TRIGGER (bounds every
-micro-batch) and, for a relational serving database,
+micro-batch), MIN_PARTITIONS (splits hot topic partitions into several read
+tasks) and, for a relational serving database,
 SERVING_JDBC_URL, SERVING_JDBC_USER, SERVING_JDBC_PASSWORD.
 """
 
@@ -35,6 +36,11 @@ def _max_per_trigger() -> int | None:
     return int(value) if value else None
 
 
+def _min_partitions() -> int | None:
+    value = os.environ.get("MIN_PARTITIONS")
+    return int(value) if value else None
+
+
 def run_clean_job(spark: SparkSession) -> None:
     settings = clean_job.CleanSettings.from_env()
     raw = read_topic_stream(
@@ -42,6 +48,7 @@ def run_clean_job(spark: SparkSession) -> None:
         _topic("RAW_TOPIC", "clickstream.raw"),
         starting=os.environ.get("STARTING_OFFSETS", "latest"),
         max_per_trigger=_max_per_trigger(),
+        min_partitions=_min_partitions(),
     )
     clean_job.start_clean_job(raw, settings.outputs, settings.checkpoint_root).awaitTermination()
 
@@ -52,7 +59,11 @@ def run_curate_job(spark: SparkSession) -> None:
     starting = os.environ.get("STARTING_OFFSETS", "latest")
     queries = curate_job.start_curate_job(
         lambda: read_topic_stream(
-            spark, _topic("CLEANED_TOPIC", "clickstream.cleaned"), starting=starting, max_per_trigger=_max_per_trigger()
+            spark,
+            _topic("CLEANED_TOPIC", "clickstream.cleaned"),
+            starting=starting,
+            max_per_trigger=_max_per_trigger(),
+            min_partitions=_min_partitions(),
         ),
         outputs,
         root,

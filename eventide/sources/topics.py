@@ -51,16 +51,22 @@ def _stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
-    """All messages of a topic as a batch DataFrame (envelope columns)."""
+def read_topic(spark: SparkSession, topic: Topic, min_partitions: int | None = None) -> DataFrame:
+    """All messages of a topic as a batch DataFrame (envelope columns).
+
+    `min_partitions` (Kafka) splits large topic partitions into several
+    read tasks, so a hot partition does not become one long task.
+    """
     if isinstance(topic, KafkaTopic):
-        return (
+        reader = (
             spark.read.format("kafka")
             .options(**topic.kafka_options())
             .option("subscribe", topic.topic)
             .option("startingOffsets", "earliest")
-            .load()
         )
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
+        return reader.load()
     return spark.read.schema(ENVELOPE).parquet(topic.path)
 
 
@@ -70,6 +76,7 @@ def read_topic_stream(
     starting: str = "latest",
     fail_on_loss: bool = False,
     max_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to a topic as a stream.
 
@@ -77,6 +84,11 @@ def read_topic_stream(
     and tolerates lost offsets unless `fail_on_loss`. A file topic is read
     from its first file; `max_per_trigger` caps offsets (Kafka) or files
     (folders) per micro-batch, which bounds the size of every batch.
+
+    Messages are keyed by session, so one busy session (a crawler) fills one
+    topic partition; `min_partitions` (Kafka) splits the offset range of
+    large partitions across several tasks, so that partition does not
+    become one long task in every micro-batch.
     """
     if isinstance(topic, KafkaTopic):
         reader = (
@@ -88,6 +100,8 @@ def read_topic_stream(
         )
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return reader.load()
     reader = spark.readStream.schema(ENVELOPE)
     if max_per_trigger:
