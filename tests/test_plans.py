@@ -18,6 +18,7 @@ JOBS = [
     if fn.__module__ == module.__name__
     and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+    and all(p.default is not inspect.Parameter.empty for p in list(inspect.signature(fn).parameters.values())[2:])
     and name != "raw_backfill_rows"
 ]
 
