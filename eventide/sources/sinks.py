@@ -34,14 +34,27 @@ class JdbcTarget:
     properties: dict | None = None
 
 
-def write_batch(df: DataFrame, target: TableTarget, batch_id: int) -> None:
+# Rows per written file for micro-batch outputs (about 64-128 MB of events).
+ROWS_PER_FILE = 1_000_000
+
+
+def files_for(rows: int, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """How many files `rows` rows need at `rows_per_file` each (at least one)."""
+    return max(1, -(-rows // rows_per_file))
+
+
+def write_batch(df: DataFrame, target: TableTarget, batch_id: int, files: int | None = None) -> None:
     """Write one micro-batch as the table's `batch_id=<n>` partition.
 
     Dynamic partition overwrite replaces that one partition only: the rows
     this job wrote for the same batch id before a restart, complete or not.
     A replayed batch therefore lands once, and every other batch and file in
-    the table is left alone.
+    the table is left alone. `files` merges the batch's partitions into that
+    many files, so a stream with frequent small batches does not leave one
+    tiny file per shuffle partition behind each batch.
     """
+    if files:
+        df = df.coalesce(files)
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.format(target.fmt)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventide.operators import cleaning
-from eventide.sources.sinks import TableTarget, write_batch
+from eventide.sources.sinks import TableTarget, files_for, write_batch
 from eventide.sources.tables import spread
 from eventide.sources.topics import KafkaTopic, Topic, write_topic_batch, write_topic_stream
 
@@ -72,9 +72,12 @@ class CleanFanOut:
             if parsed.isEmpty():
                 return
             silver, rejects = cleaning.split(parsed, now)
-            write_batch(silver, self.outputs.silver, batch_id)
-            write_topic_batch(cleaning.encode_cleaned(silver), self.outputs.cleaned, batch_id)
-            write_topic_batch(cleaning.encode_rejects(rejects), self.outputs.dlq, batch_id)
+            # the count fills the cache in parallel; the writes then merge the
+            # cached partitions into about one file per million rows
+            files = files_for(parsed.count())
+            write_batch(silver, self.outputs.silver, batch_id, files)
+            write_topic_batch(cleaning.encode_cleaned(silver).coalesce(files), self.outputs.cleaned, batch_id)
+            write_topic_batch(cleaning.encode_rejects(rejects).coalesce(1), self.outputs.dlq, batch_id)
         finally:
             parsed.unpersist()
 
