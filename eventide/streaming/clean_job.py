@@ -69,12 +69,14 @@ class CleanFanOut:
         now = datetime.now(timezone.utc)
         parsed = cleaning.decode_raw(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if parsed.isEmpty():
+            # one count fills the cache in parallel and tells an empty batch;
+            # the writes then merge the cached partitions into about one file
+            # per million rows
+            rows = parsed.count()
+            if rows == 0:
                 return
             silver, rejects = cleaning.split(parsed, now)
-            # the count fills the cache in parallel; the writes then merge the
-            # cached partitions into about one file per million rows
-            files = files_for(parsed.count())
+            files = files_for(rows)
             write_batch(silver, self.outputs.silver, batch_id, files)
             write_topic_batch(cleaning.encode_cleaned(silver).coalesce(files), self.outputs.cleaned, batch_id)
             write_topic_batch(cleaning.encode_rejects(rejects).coalesce(1), self.outputs.dlq, batch_id)
