@@ -7,6 +7,7 @@ reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.functions.schemas import TABLES
@@ -48,7 +49,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     round-robin repartition spreads the raw bytes first; a large input
     already has more splits than cores and is left as it is, unshuffled.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # sessions without a Spark context (Spark Connect) keep their scan as it is
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
