@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventide.operators import cleaning
-from eventide.sources.sinks import TableTarget, files_for, write_batch
+from eventide.sources.sinks import TableTarget, write_batch
 from eventide.sources.tables import spread
 from eventide.sources.topics import KafkaTopic, Topic, write_topic_batch, write_topic_stream
 
@@ -70,15 +70,14 @@ class CleanFanOut:
         parsed = cleaning.decode_raw(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # one count fills the cache in parallel and tells an empty batch;
-            # the writes then merge the cached partitions into about one file
-            # per million rows
-            rows = parsed.count()
-            if rows == 0:
+            # the writes keep the batch's partitions (one per topic partition
+            # or core), so they run in parallel; rejects are few and go to one
+            # file
+            if parsed.count() == 0:
                 return
             silver, rejects = cleaning.split(parsed, now)
-            files = files_for(rows)
-            write_batch(silver, self.outputs.silver, batch_id, files)
-            write_topic_batch(cleaning.encode_cleaned(silver).coalesce(files), self.outputs.cleaned, batch_id)
+            write_batch(silver, self.outputs.silver, batch_id)
+            write_topic_batch(cleaning.encode_cleaned(silver), self.outputs.cleaned, batch_id)
             write_topic_batch(cleaning.encode_rejects(rejects).coalesce(1), self.outputs.dlq, batch_id)
         finally:
             parsed.unpersist()
