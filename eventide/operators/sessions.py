@@ -146,3 +146,19 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("carted_sessions"),
         F.count_if(F.col("_purchased") == 0).alias("abandoned_sessions"),
     ).withColumn("abandonment_rate", F.col("abandoned_sessions") / F.col("carted_sessions"))
+
+
+def landing_pages(events: DataFrame) -> DataFrame:
+    """Per UTC day, traffic source and first page: sessions and bounces.
+
+    A session's landing page that day is the page of its earliest event
+    (ties by page); a bounce is a session with one event that day.
+    """
+    first = events.groupBy(F.to_date("event_ts").alias("day"), "utm_source", "session_id").agg(
+        F.min(F.struct("event_ts", "page")).alias("_first"),
+        F.count(F.lit(1)).alias("_events"),
+    )
+    return first.groupBy("day", "utm_source", F.col("_first.page").alias("page")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("_events") == 1).alias("bounces"),
+    )

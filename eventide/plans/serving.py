@@ -147,6 +147,11 @@ def exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.exit_pages(_events(spark, tables_dir))
 
 
+def landing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, traffic source and first page: sessions and one-event bounces."""
+    return sessions.landing_pages(_events(spark, tables_dir))
+
+
 def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and traffic source, sessions that carted and did not buy."""
     return sessions.cart_abandonment(_events(spark, tables_dir))
@@ -434,3 +439,17 @@ FROM per_session
 WHERE carted = 1
 GROUP BY day, utm_source
 """
+
+LANDING_PAGES_SQL = """
+WITH first AS (
+    SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, utm_source, session_id,
+           min({'t': event_ts, 'p': page}) AS first_event, count(*) AS events
+    FROM served_events
+    GROUP BY 1, 2, 3
+)
+SELECT day, utm_source, first_event.p AS page,
+       count(*)::BIGINT AS sessions,
+       count(*) FILTER (WHERE events = 1)::BIGINT AS bounces
+FROM first
+GROUP BY 1, 2, 3
+"""
