@@ -30,6 +30,11 @@ from eventide.streaming import clean_job, curate_job
 DRAIN = {"availableNow": True}
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions for a run on a new checkpoint: one per core."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _await(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
@@ -183,7 +188,7 @@ def _metric_stream(spark: SparkSession, tables_dir: str, log_name: str) -> DataF
     sink = _metric_sinks(root)[log_name]
     query = curate_job.start_metric(
         _cleaned_stream(spark, tables_dir), _AGGREGATES[log_name], sink, f"{root}/checkpoint", DRAIN,
-        fields=_FIELDS[log_name],
+        fields=_FIELDS[log_name], state_partitions=_state_partitions(spark),
     )
     _await([query])
     return _latest_gold(spark, sink, log_name)
@@ -211,7 +216,7 @@ def sessions_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFram
     sink = curate_job.SnapshotSink(gold=TableTarget(f"{root}/gold/sessions_per_minute"))
     query = curate_job.start_metric(
         _cleaned_stream(spark, tables_dir), metrics.session_activity, sink, f"{root}/checkpoint", DRAIN,
-        fields=metrics.SESSION_ACTIVITY_FIELDS,
+        fields=metrics.SESSION_ACTIVITY_FIELDS, state_partitions=_state_partitions(spark),
     )
     _await([query])
     shape = T.StructType(
@@ -238,7 +243,8 @@ def curate_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         device_country=sinks["device_country"],
     )
     queries = curate_job.start_curate_job(
-        lambda: _cleaned_stream(spark, tables_dir), outputs, f"{root}/checkpoints", DRAIN
+        lambda: _cleaned_stream(spark, tables_dir), outputs, f"{root}/checkpoints", DRAIN,
+        state_partitions=_state_partitions(spark),
     )
     _await(queries)
     return _appended_rows(spark, outputs.events)

@@ -257,3 +257,16 @@ def test_clean_job_restart_neither_loses_nor_duplicates(spark):
     fan_out = clean_job.CleanFanOut(outputs)
     fan_out(spark.read.parquet(os.path.join(staged, names[3])), 3)
     assert spark.read.parquet(outputs.silver.path).count() == batch.count()
+
+
+def test_state_partitions_apply_to_the_new_query_only(spark):
+    folder, root = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="run-")
+    _write_batch(folder, 0, [_cleaned_value("e0", _at(10, 0, 0))], 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    sink = curate_job.SnapshotSink(gold=TableTarget(f"{root}/gold"))
+    stream = read_topic_stream(spark, FileTopic(folder))
+    query = curate_job.start_metric(stream, _count_per_window, sink, f"{root}/checkpoint", DRAIN, state_partitions=3)
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    partitions = [p for p in os.listdir(f"{root}/checkpoint/state/0") if p.isdigit()]
+    assert sorted(partitions) == ["0", "1", "2"]
