@@ -13,7 +13,8 @@ from eventide.operators import metrics, reports, sessions
 
 T0 = datetime(2024, 1, 1, 10, 0, tzinfo=timezone.utc)
 
-# event_id, offset from 10:00, type, user, session, page, device, country, latency, amount
+# Made-up events for the test: event_id, seconds after 10:00, type, user,
+# session, page, device, country, latency, amount.
 ROWS = [
     ("a", 0.0, "page_view", "u1", "s1", "/", "mobile", "GB", 100, "0.00"),
     ("b", 20.0, "page_view", "u2", "s2", "/", "desktop", "US", 0, "0.00"),
