@@ -162,3 +162,28 @@ def landing_pages(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("_events") == 1).alias("bounces"),
     )
+
+
+def session_paths(events: DataFrame, depth: int = 3) -> DataFrame:
+    """Per UTC day, how many sessions followed each path of first pages.
+
+    A session's path is the pages of its first `depth` distinct (time, page)
+    steps that day, in time order (ties by page), joined with " > "; shorter
+    sessions have shorter paths. Each step is a grouped `min` over
+    (time, page) of the steps not taken yet, so a crawler's session is
+    combined map-side instead of sorted in one task as a ranking window
+    would.
+    """
+    steps = events.select(
+        F.to_date("event_ts").alias("day"), "session_id", F.struct("event_ts", "page").alias("_step")
+    ).dropDuplicates(["day", "session_id", "_step"])
+    keys = ["day", "session_id"]
+    path = None
+    remaining = steps
+    for i in range(depth):
+        first = remaining.groupBy(*keys).agg(F.min("_step").alias(f"_p{i}"))
+        path = first if path is None else path.join(first, keys, "left")
+        if i + 1 < depth:
+            remaining = remaining.join(first, keys).filter(F.col("_step") > F.col(f"_p{i}")).select(*keys, "_step")
+    pages = [F.col(f"_p{i}.page") for i in range(depth)]
+    return path.groupBy("day", F.concat_ws(" > ", *pages).alias("path")).agg(F.count(F.lit(1)).alias("sessions"))

@@ -152,6 +152,11 @@ def landing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.landing_pages(_events(spark, tables_dir))
 
 
+def session_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, sessions per path of their first three pages."""
+    return sessions.session_paths(_events(spark, tables_dir))
+
+
 def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and traffic source, sessions that carted and did not buy."""
     return sessions.cart_abandonment(_events(spark, tables_dir))
@@ -453,3 +458,23 @@ SELECT day, utm_source, first_event.p AS page,
 FROM first
 GROUP BY 1, 2, 3
 """
+
+SESSION_PATHS_SQL = """
+WITH steps AS (
+    SELECT DISTINCT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, session_id, event_ts, page
+    FROM served_events
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY day, session_id ORDER BY event_ts, page) AS step
+    FROM steps
+),
+paths AS (
+    SELECT day, session_id, string_agg(page, ' > ' ORDER BY step) AS path
+    FROM ranked
+    WHERE step <= 3
+    GROUP BY day, session_id
+)
+SELECT day, path, count(*)::BIGINT AS sessions
+FROM paths
+GROUP BY day, path
+"""

@@ -40,6 +40,7 @@ CASES = [
     (serving.utm_funnel_daily, serving.UTM_FUNNEL_DAILY_SQL, False),
     (serving.exit_pages, serving.EXIT_PAGES_SQL, False),
     (serving.landing_pages, serving.LANDING_PAGES_SQL, False),
+    (serving.session_paths, serving.SESSION_PATHS_SQL, False),
     (serving.cart_abandonment, serving.CART_ABANDONMENT_SQL, False),
     (snapshots.latest_funnel, snapshots.LATEST_FUNNEL_SQL, False),
     (snapshots.latest_device_country, snapshots.LATEST_DEVICE_COUNTRY_SQL, False),
