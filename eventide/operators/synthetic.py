@@ -79,7 +79,9 @@ def _weighted(weights: list[tuple[str, float]], u: Column) -> Column:
     return out.otherwise(F.lit(weights[-1][0]))
 
 
-def assign_sessions(numbers: DataFrame, seed: int, reuse: float = 1 - NEW_SESSION_SHARE, pool: int = SESSION_POOL) -> DataFrame:
+def assign_sessions(
+    numbers: DataFrame, seed: int, reuse: float = 1 - NEW_SESSION_SHARE, pool: int = SESSION_POOL
+) -> DataFrame:
     """Add a session number and its fixed attributes to each event number.
 
     The newest session at event i is floor((1 - reuse) * i); a reusing event
@@ -91,14 +93,16 @@ def assign_sessions(numbers: DataFrame, seed: int, reuse: float = 1 - NEW_SESSIO
     back = F.floor(draw(seed, n, "session_back") * span).cast("long")
     session = F.when(draw(seed, n, "session_reuse") < reuse, newest - back).otherwise(newest)
     s = F.col("_session")
+    width = len(SESSION_ALPHABET)
     chars = [
-        F.substring(F.lit(SESSION_ALPHABET), (F.floor(draw(seed, s, f"sid{k}") * len(SESSION_ALPHABET)) + 1).cast("int"), 1)
+        F.substring(F.lit(SESSION_ALPHABET), (F.floor(draw(seed, s, f"sid{k}") * width) + 1).cast("int"), 1)
         for k in range(10)
     ]
+    user_number = (F.floor(draw(seed, s, "user") * 9000) + 1000).cast("long")
     return numbers.withColumn("_session", session).withColumns(
         {
             "session_id": F.concat(F.lit("sess_"), *chars),
-            "user_id": F.concat(F.lit("user_"), (F.floor(draw(seed, s, "user") * 9000) + 1000).cast("long").cast("string")),
+            "user_id": F.concat(F.lit("user_"), user_number.cast("string")),
             "device": _pick(DEVICES, draw(seed, s, "device")),
             "country": _pick(COUNTRIES, draw(seed, s, "country")),
             "utm_source": _pick(UTM_SOURCES, draw(seed, s, "utm")),

@@ -83,14 +83,18 @@ class CleanFanOut:
             parsed.unpersist()
 
 
-def start_clean_job(raw_stream: DataFrame, outputs: CleanOutputs, checkpoint_root: str, trigger: dict | None = None) -> StreamingQuery:
+def start_clean_job(
+    raw_stream: DataFrame, outputs: CleanOutputs, checkpoint_root: str, trigger: dict | None = None
+) -> StreamingQuery:
     writer = raw_stream.writeStream.foreachBatch(CleanFanOut(outputs)).option(
         "checkpointLocation", f"{checkpoint_root.rstrip('/')}/clean_job"
     )
     return _with_trigger(writer, trigger).start()
 
 
-def silver_query(raw_stream: DataFrame, silver_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def silver_query(
+    raw_stream: DataFrame, silver_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Valid events appended to a Parquet silver table (exactly once)."""
     silver = cleaning.clean(cleaning.decode_raw(raw_stream))
     writer = (
@@ -102,7 +106,9 @@ def silver_query(raw_stream: DataFrame, silver_path: str, checkpoint: str, trigg
     return _with_trigger(writer, trigger).start()
 
 
-def cleaned_topic_query(raw_stream: DataFrame, topic: Topic, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def cleaned_topic_query(
+    raw_stream: DataFrame, topic: Topic, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     messages = cleaning.encode_cleaned(cleaning.clean(cleaning.decode_raw(raw_stream)))
     return _with_trigger(write_topic_stream(messages, topic, checkpoint), trigger).start()
 
