@@ -7,14 +7,17 @@ reach the Parquet scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.functions.schemas import TABLES
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+def table_path(tables_dir, name: str) -> str:
+    """`<tables_dir>/<name>.parquet`; `tables_dir` may be any path-like."""
+    return f"{os.fspath(tables_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
