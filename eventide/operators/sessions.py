@@ -9,7 +9,7 @@ first, which spreads even a hot session across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.reports import top_k, total_type
@@ -187,3 +187,40 @@ def session_paths(events: DataFrame, depth: int = 3) -> DataFrame:
             remaining = remaining.join(first, keys).filter(F.col("_step") > F.col(f"_p{i}")).select(*keys, "_step")
     pages = [F.col(f"_p{i}.page") for i in range(depth)]
     return path.groupBy("day", F.concat_ws(" > ", *pages).alias("path")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def _next_event_gaps(events: DataFrame) -> DataFrame:
+    """Each event with the seconds until its session's next event (null for the last).
+
+    Events are ordered by time, then id. The successor is found within the
+    event's (session, minute) bucket by a window; the last event of a bucket
+    takes the first event of the session's next active minute, found by a
+    window over one row per bucket. No task ever sorts a whole session, so a
+    crawler's session is spread over its minutes.
+    """
+    rows = events.select(
+        "session_id", "page", "event_ts", "event_id", F.date_trunc("minute", "event_ts").alias("_bucket")
+    )
+    in_bucket = Window.partitionBy("session_id", "_bucket").orderBy("event_ts", "event_id")
+    rows = rows.withColumn("_next_ts", F.lead("event_ts").over(in_bucket))
+    buckets = rows.groupBy("session_id", "_bucket").agg(F.min("event_ts").alias("_first_ts"))
+    following = Window.partitionBy("session_id").orderBy("_bucket")
+    buckets = buckets.withColumn("_next_bucket_ts", F.lead("_first_ts").over(following)).drop("_first_ts")
+    joined = rows.join(buckets, ["session_id", "_bucket"])
+    next_ts = F.coalesce(F.col("_next_ts"), F.col("_next_bucket_ts"))
+    gap = (F.unix_micros(next_ts) - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
+    return joined.select("session_id", "page", "event_ts", "event_id", gap.alias("gap_seconds"))
+
+
+def page_dwell_times(events: DataFrame) -> DataFrame:
+    """Per page: how long sessions stayed before their next event.
+
+    An event's dwell is the time until the same session's next event; the
+    session's last event has none and is left out. `views` counts events
+    with a dwell; p50 and p95 are approximate percentiles in seconds.
+    """
+    gaps = _next_event_gaps(events).filter(F.col("gap_seconds").isNotNull())
+    return gaps.groupBy("page").agg(
+        F.count(F.lit(1)).alias("views"),
+        F.percentile_approx("gap_seconds", [0.5, 0.95]).alias("_p"),
+    ).select("page", "views", F.col("_p")[0].alias("p50_seconds"), F.col("_p")[1].alias("p95_seconds"))

@@ -157,6 +157,12 @@ def session_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.session_paths(_events(spark, tables_dir))
 
 
+def page_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: events followed by another of the same session, and the
+    approximate median and 95th percentile of the time until it."""
+    return sessions.page_dwell_times(_events(spark, tables_dir))
+
+
 def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and traffic source, sessions that carted and did not buy."""
     return sessions.cart_abandonment(_events(spark, tables_dir))

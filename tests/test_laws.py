@@ -301,3 +301,31 @@ def test_compacted_log_equals_latest(spark, sf001):
     # a second run replaces the table with the same rows (read it afresh)
     again = snapshots.compact_log(spark, sf001, "funnel_snapshots", target)
     assert again.count() == rows
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_next_event_gaps_match_a_sorted_replay(spark, request, folder):
+    from eventide.operators import sessions as sess
+
+    tables = request.getfixturevalue(folder)
+    events = read_table(spark, tables, "served_events")
+    got = {r.event_id: r.gap_seconds for r in sess._next_event_gaps(events).collect()}
+    rows = sorted(
+        ((r.session_id, r.event_ts, r.event_id) for r in events.select("session_id", "event_ts", "event_id").collect()),
+    )
+    expected = {}
+    for i, (s, t, e) in enumerate(rows):
+        nxt = rows[i + 1] if i + 1 < len(rows) and rows[i + 1][0] == s else None
+        expected[e] = None if nxt is None else (nxt[1] - t).total_seconds()
+    assert got.keys() == expected.keys()
+    for e, gap in expected.items():
+        assert (got[e] is None and gap is None) or got[e] == pytest.approx(gap, abs=1e-6)
+    dwell = serving.page_dwell_times(spark, tables).collect()
+    by_page = defaultdict(list)
+    pages = {r.event_id: r.page for r in events.select("event_id", "page").collect()}
+    for e, gap in expected.items():
+        if gap is not None:
+            by_page[pages[e]].append(gap)
+    assert {r.page: r.views for r in dwell} == {p: len(v) for p, v in by_page.items()}
+    for r in dwell:
+        assert _rank_ok(by_page[r.page], r.p50_seconds, 0.5) and _rank_ok(by_page[r.page], r.p95_seconds, 0.95)
