@@ -126,3 +126,36 @@ def test_empty_minutes_in_a_given_range(spark, served):
     got = sorted(r.minute for r in diagnostics.empty_minutes(spark, served, start, end).collect())
     # events fall in 10:00, 10:01 and 10:02; 09:59 is before the first whole minute in range
     assert got == [_at(3), _at(4), _at(5)]
+
+
+def test_top_message_keys_puts_null_keys_first_on_ties(spark):
+    from eventide.functions.schemas import ENVELOPE
+    from eventide.operators import diagnostics
+
+    # made-up messages: two without a key, two for each of two sessions
+    rows = [(k, b"{}", "raw", p, i, T0, 0) for i, (k, p) in enumerate(
+        [(None, 0), (None, 1), (b"s-b", 0), (b"s-b", 0), (b"s-a", 2), (b"s-a", 2), (b"s-c", 1)]
+    )]
+    got = [tuple(r) for r in diagnostics.top_message_keys(spark.createDataFrame(rows, ENVELOPE), k=3).collect()]
+    assert got == [(None, 2, 2, 2 / 7), ("s-a", 2, 1, 2 / 7), ("s-b", 2, 1, 2 / 7)]
+
+
+def test_device_country_values_flags_unnormalised_pairs(spark):
+    from eventide.operators import diagnostics
+
+    # made-up device and country values, with ASCII and Unicode spaces
+    pairs = [("mobile", "GB"), (" tv ", "US"), ("Mobile", "GB"), ("tablet", "ＵＳ"), ("desktop", "de"),
+             (None, "GB"), ("mobile", None), ("mobile　", "GB"), ("desktop", " FR")]
+    df = spark.createDataFrame(pairs, "device string, country string")
+    got = {(r.device, r.country): r.normalised for r in diagnostics.device_country_values(df).collect()}
+    assert got == {
+        ("mobile", "GB"): True,
+        (" tv ", "US"): False,
+        ("Mobile", "GB"): False,
+        ("tablet", "ＵＳ"): True,
+        ("desktop", "de"): False,
+        (None, "GB"): False,
+        ("mobile", None): False,
+        ("mobile　", "GB"): False,
+        ("desktop", " FR"): False,
+    }
