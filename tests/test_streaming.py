@@ -270,3 +270,14 @@ def test_state_partitions_apply_to_the_new_query_only(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     partitions = [p for p in os.listdir(f"{root}/checkpoint/state/0") if p.isdigit()]
     assert sorted(partitions) == ["0", "1", "2"]
+
+
+def test_event_rows_without_broadcast(spark, sf001, monkeypatch):
+    """Batches above the broadcast bound take the shuffle join and give the same rows."""
+    from eventide.plans import curate, streams
+
+    monkeypatch.setattr(curate_job, "BROADCAST_BATCH_ROWS", 0)
+    streamed = streams.event_rows_stream(spark, sf001).select("event_id")
+    batch = curate.new_event_rows(spark, sf001).select("event_id")
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
