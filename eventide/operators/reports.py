@@ -285,3 +285,12 @@ def funnel_reconciliation(log: DataFrame, events: DataFrame) -> DataFrame:
     for m in measures:
         cols += [f"stream_{m}", f"table_{m}"]
     return both.filter(differs).select(*cols)
+
+
+def hourly_conversion_by_device(events: DataFrame) -> DataFrame:
+    """Per UTC hour and device as stored: page views, purchases and their ratio."""
+    return (
+        events.groupBy(F.date_trunc("hour", "event_ts").alias("hour"), "device")
+        .agg(F.count_if(_is("page_view")).alias("page_views"), F.count_if(_is("purchase")).alias("purchases"))
+        .withColumn("cvr", _cvr(F.col("purchases"), F.col("page_views")))
+    )

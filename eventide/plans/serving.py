@@ -163,6 +163,11 @@ def page_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.page_dwell_times(_events(spark, tables_dir))
 
 
+def hourly_conversion_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour and device: page views, purchases and purchases per page view."""
+    return reports.hourly_conversion_by_device(_events(spark, tables_dir))
+
+
 def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and traffic source, sessions that carted and did not buy."""
     return sessions.cart_abandonment(_events(spark, tables_dir))
@@ -484,3 +489,13 @@ SELECT day, path, count(*)::BIGINT AS sessions
 FROM paths
 GROUP BY day, path
 """
+
+HOURLY_CONVERSION_BY_DEVICE_SQL = """
+SELECT date_trunc('hour', event_ts AT TIME ZONE 'UTC') AS hour, device,
+       count(*) FILTER (WHERE event_type = 'page_view')::BIGINT AS page_views,
+       count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases,
+       coalesce(count(*) FILTER (WHERE event_type = 'purchase')::DOUBLE
+                / nullif(count(*) FILTER (WHERE event_type = 'page_view'), 0), 0.0) AS cvr
+FROM served_events
+GROUP BY 1, 2
+"""
