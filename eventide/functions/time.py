@@ -30,10 +30,12 @@ def parse_instant(text: Column) -> Column:
 
 
 def minute_of(ts: Column) -> Column:
+    """The UTC minute an instant falls in."""
     return F.date_trunc("minute", ts)
 
 
 def hour_of(ts: Column) -> Column:
+    """The UTC hour an instant falls in."""
     return F.date_trunc("hour", ts)
 
 

@@ -22,6 +22,7 @@ Bound = datetime | None
 
 
 def time_range(df: DataFrame, column: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Rows whose `column` lies in [start, end]; open bounds do not filter."""
     if start is None and end is None:
         return df
     return df.filter(in_range(F.col(column), start, end))
@@ -52,7 +53,7 @@ def _purchase_revenue() -> Column:
 
 
 def total_type() -> str:
-    # sum over decimal(12,2) widens by ten digits
+    """The type of an exact sum over served amounts (decimal(12,2) widened by ten digits)."""
     return "decimal(22,2)"
 
 
@@ -87,11 +88,13 @@ def event_volume_wide(events: DataFrame, start: Bound = None, end: Bound = None)
 
 
 def revenue_total(events: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Exact decimal sum of purchase amounts in the range; 0.00 when there are none."""
     ranged = time_range(events, "event_ts", start, end)
     return ranged.agg(_purchase_revenue().alias("revenue"))
 
 
 def purchase_count(events: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Number of purchase events in the range; 0 when there are none."""
     ranged = time_range(events, "event_ts", start, end)
     return ranged.agg(F.count_if(_is("purchase")).alias("purchases"))
 
@@ -138,10 +141,12 @@ def events_per_minute(events: DataFrame) -> DataFrame:
 
 
 def events_in_range(events: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Every event whose event time lies in the range, columns unchanged."""
     return time_range(events, "event_ts", start, end)
 
 
 def daily_revenue_by_country(events: DataFrame) -> DataFrame:
+    """Purchases and exact revenue per UTC day and country as stored."""
     purchases = events.filter(_is("purchase"))
     total = F.sum("amount")
     return purchases.groupBy(F.to_date("event_ts").alias("day"), "country").agg(
@@ -192,6 +197,7 @@ def funnel_series(log: DataFrame, start: Bound = None, end: Bound = None) -> Dat
 
 
 def device_country_totals(rows: DataFrame, k: int) -> DataFrame:
+    """Sum 1-minute device × country rows per pair and keep the k pairs with most events."""
     per_pair = rows.groupBy("device", "country").agg(
         F.sum("event_count").alias("events"),
         F.sum("purchases").alias("purchases"),
@@ -231,6 +237,7 @@ def page_latency_series(log: DataFrame, start: Bound = None, end: Bound = None)
 
 
 def cvr_per_minute(log: DataFrame) -> DataFrame:
+    """Purchases per page view for each window's latest funnel snapshot; 0.0 without page views."""
     current = snapshots.latest(log, ["window_start"])
     return current.select(
         F.col("window_start").alias("time"),
@@ -239,6 +246,7 @@ def cvr_per_minute(log: DataFrame) -> DataFrame:
 
 
 def funnel_hourly(log: DataFrame) -> DataFrame:
+    """Latest funnel snapshots summed per UTC hour, with the number of windows."""
     current = snapshots.latest(log, ["window_start"])
     return current.groupBy(F.date_trunc("hour", "window_start").alias("hour")).agg(
         F.count(F.lit(1)).alias("windows"),
@@ -247,6 +255,7 @@ def funnel_hourly(log: DataFrame) -> DataFrame:
 
 
 def device_country_hourly(log: DataFrame) -> DataFrame:
+    """Latest device × country snapshots summed per UTC hour and pair."""
     current = snapshots.latest(log, ["window_start", "device", "country"])
     return snapshots.rollup_hours(
         current, ["device", "country"], ["event_count", "purchases", "revenue"]

@@ -25,6 +25,7 @@ def _revenue() -> Column:
 
 
 def session_summary(events: DataFrame) -> DataFrame:
+    """One row per session id: events, time span, distinct users, page views, purchases, revenue."""
     return events.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("event_ts").alias("first_event_ts"),
@@ -68,6 +69,7 @@ def top_sessions(events: DataFrame, k: int = 20) -> DataFrame:
 
 
 def revenue_by_utm_source(events: DataFrame) -> DataFrame:
+    """Per traffic source: exact distinct sessions, purchases and exact revenue."""
     return events.groupBy("utm_source").agg(
         F.count_distinct("session_id").alias("sessions"),
         F.count_if(_is("purchase")).alias("purchases"),

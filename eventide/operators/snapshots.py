@@ -29,6 +29,7 @@ def latest(log: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def log_keys(log_name: str) -> list[str]:
+    """The columns that key a snapshot log: window start plus its dimensions."""
     return ["window_start", *SNAPSHOT_DIMENSIONS[log_name]]
 
 

@@ -20,6 +20,7 @@ SESSION_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
+    """Apply the settings every job relies on (UTC buckets, adaptive execution)."""
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
