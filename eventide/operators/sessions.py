@@ -226,3 +226,41 @@ def page_dwell_times(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("views"),
         F.percentile_approx("gap_seconds", [0.5, 0.95]).alias("_p"),
     ).select("page", "views", F.col("_p")[0].alias("p50_seconds"), F.col("_p")[1].alias("p95_seconds"))
+
+
+# Host of an absolute referrer URL: the part after "scheme://" up to the first
+# "/", ":", "?" or "#".
+REFERRER_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)"
+
+
+def referrer_channel(referrer: Column) -> Column:
+    """`(direct)` for no referrer, the lower-cased host for an absolute URL,
+    `(internal)` for anything else (a page of the shop)."""
+    host = F.regexp_extract(referrer, REFERRER_HOST_PATTERN, 1)
+    return (
+        F.when(referrer.isNull() | (referrer == ""), F.lit("(direct)"))
+        .when(host != "", F.lower(host))
+        .otherwise(F.lit("(internal)"))
+    )
+
+
+def referrer_revenue(events: DataFrame) -> DataFrame:
+    """Per channel of a session's first event: sessions, purchases and revenue.
+
+    The channel is the referrer of the session's earliest event (ties by
+    event id). Both per-session steps are grouped aggregates, so the join is
+    one row per session on each side.
+    """
+    first = events.groupBy("session_id").agg(
+        F.min(F.struct("event_ts", "event_id", "referrer")).alias("_first")
+    ).select("session_id", referrer_channel(F.col("_first.referrer")).alias("channel"))
+    per_session = events.groupBy("session_id").agg(
+        F.count_if(_is("purchase")).alias("_purchases"),
+        F.sum(F.when(_is("purchase"), F.col("amount"))).alias("_revenue"),
+    )
+    joined = first.join(per_session, "session_id")
+    return joined.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("_purchases").alias("purchases"),
+        F.coalesce(F.sum("_revenue"), F.lit(0).cast(total_type())).alias("revenue"),
+    )

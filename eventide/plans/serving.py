@@ -168,6 +168,11 @@ def hourly_conversion_by_device(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.hourly_conversion_by_device(_events(spark, tables_dir))
 
 
+def referrer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions, purchases and revenue per referrer channel of each session's first event."""
+    return sessions.referrer_revenue(_events(spark, tables_dir))
+
+
 def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and traffic source, sessions that carted and did not buy."""
     return sessions.cart_abandonment(_events(spark, tables_dir))
@@ -499,3 +504,30 @@ SELECT date_trunc('hour', event_ts AT TIME ZONE 'UTC') AS hour, device,
 FROM served_events
 GROUP BY 1, 2
 """
+
+REFERRER_REVENUE_SQL = """
+WITH first AS (
+    SELECT session_id, min({'t': event_ts, 'i': event_id, 'r': referrer}) AS f
+    FROM served_events
+    GROUP BY session_id
+),
+channel AS (
+    SELECT session_id,
+           CASE WHEN f.r IS NULL OR f.r = '' THEN '(direct)'
+                WHEN regexp_extract(f.r, '^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)', 1) <> ''
+                     THEN lower(regexp_extract(f.r, '^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)', 1))
+                ELSE '(internal)' END AS channel
+    FROM first
+),
+per_session AS (
+    SELECT session_id,
+           count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+           sum(amount) FILTER (WHERE event_type = 'purchase') AS revenue
+    FROM served_events
+    GROUP BY session_id
+)
+SELECT channel, count(*)::BIGINT AS sessions, sum(purchases)::BIGINT AS purchases,
+       coalesce(sum(revenue), 0)::DECIMAL(32,2) AS revenue
+FROM channel JOIN per_session USING (session_id)
+GROUP BY channel
+"""

@@ -42,6 +42,7 @@ CASES = [
     (serving.landing_pages, serving.LANDING_PAGES_SQL, False),
     (serving.session_paths, serving.SESSION_PATHS_SQL, False),
     (serving.hourly_conversion_by_device, serving.HOURLY_CONVERSION_BY_DEVICE_SQL, False),
+    (serving.referrer_revenue, serving.REFERRER_REVENUE_SQL, False),
     (serving.cart_abandonment, serving.CART_ABANDONMENT_SQL, False),
     (snapshots.latest_funnel, snapshots.LATEST_FUNNEL_SQL, False),
     (snapshots.latest_device_country, snapshots.LATEST_DEVICE_COUNTRY_SQL, False),
