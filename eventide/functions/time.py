@@ -12,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ISO-8601 date-time: date, `T` or space, hours and minutes, optional
-# seconds with an optional fraction, optional `Z` or +hh:mm offset.
+# seconds with an optional fraction, optional `Z` or ±hh, ±hhmm, ±hh:mm offset.
 ISO_INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
-    r"(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
 
 

@@ -57,6 +57,8 @@ VALID_CASES = [
     ({"latency_ms": -1, "amount": -5.0}, {"latency_ms": -1, "amount": -5.0}),
     ({"ts": "2026-03-02T10:00:00+02:00"}, {"event_ts": datetime(2026, 3, 2, 8, 0, 0)}),
     ({"ts": "2026-03-02T10:00:00Z"}, {"event_ts": datetime(2026, 3, 2, 10, 0, 0)}),
+    ({"ts": "2026-03-02T10:00:00+02"}, {"event_ts": datetime(2026, 3, 2, 8, 0, 0)}),
+    ({"ts": "2026-03-02T10:00:00-0130"}, {"event_ts": datetime(2026, 3, 2, 11, 30, 0)}),
     ({"ts": "2031-01-01T00:00:00+00:00"}, {"event_ts": datetime(2031, 1, 1)}),
     ({"country": "ｕｓ"}, {"country": "ＵＳ"}),
     ({"extra": 1}, {"event_id": "e1"}),
@@ -76,6 +78,8 @@ REJECT_CASES = [
     {"ts": "1704067200"},
     {"ts": "2024"},
     {"ts": "10:00:00"},
+    {"ts": "2026-03-02t10:00:00z"},
+    {"ts": "2026-03-02T23:59:60Z"},
 ]
 
 
