@@ -5,9 +5,9 @@ in memory, then fanned out: valid events to the silver table and the
 cleaned topic, rejects to the dead-letter topic. Parsing the JSON is the
 costly step, so sharing it beats three queries that each re-read and
 re-parse the topic. The query's checkpoint records the offsets of every
-batch; each output is written under the batch id (table partitions are
-overwritten, file topics rewrite the batch's folder), so a batch replayed
-after a stop lands once in the silver table, and a Kafka topic gets it at
+batch, and each output is written under the batch id: the silver table
+replaces its own `batch_id=<n>` partition, so a batch replayed after a stop
+lands once there, while the topics (Kafka or file topics) receive it at
 least once.
 
 `silver_query`, `cleaned_topic_query` and `dlq_query` run a single output
