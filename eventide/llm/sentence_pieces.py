@@ -28,8 +28,8 @@ from eventide.llm.texts import text_udf
 SPACE = "▁"
 CACHED_WORDS = 400_000
 CACHED_PIECES = 8 * CACHED_WORDS
-RESULT = "struct<ids:array<int>,ends:array<bigint>,decoded:string>"
-RESULT_ARROW = pa.struct([("ids", pa.list_(pa.int32())), ("ends", pa.list_(pa.int64())), ("decoded", pa.string())])
+RESULT = "struct<ids:array<int>,ends:array<int>,decoded:string>"
+RESULT_ARROW = pa.struct([("ids", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32())), ("decoded", pa.string())])
 
 
 class CharacterMap:
@@ -192,13 +192,11 @@ class Codec:
         for text in texts:
             text = text or ""
             ids = self.ids(text)
-            rows.append((ids, self.ends(text, ids), self.pieces.decode(ids)))
+            # A text's bytes can be counted in 32 bits: Spark's strings are no longer than that.
+            rows.append((ids, self.ends(text, ids).astype(np.int32), self.pieces.decode(ids)))
         offsets = pa.array(np.cumsum([0, *(len(r[0]) for r in rows)]), pa.int32())
-        flat = [np.concatenate([r[k] for r in rows]) if rows else [] for k in (0, 1)]
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(offsets, pa.array(flat[0], pa.int32())), pa.ListArray.from_arrays(offsets, pa.array(flat[1], pa.int64())), pa.array([r[2] for r in rows], pa.string())],
-            fields=list(RESULT_ARROW),
-        )
+        ids, ends = (pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([r[k] for r in rows]) if rows else [], pa.int32())) for k in (0, 1))
+        return pa.StructArray.from_arrays([ids, ends, pa.array([r[2] for r in rows], pa.string())], fields=list(RESULT_ARROW))
 
 
 @functools.lru_cache(maxsize=1)
@@ -230,5 +228,5 @@ def piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
         F.size("pieces.ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("pieces.ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("pieces.decoded").cast("binary"), 256).alias("decoded_sha256"),
-        F.coalesce(F.element_at("pieces.ends", -1), F.lit(0)).alias("n_bytes"),
+        F.coalesce(F.try_element_at("pieces.ends", F.lit(-1)), F.lit(0)).cast("bigint").alias("n_bytes"),
     )
