@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.llm import host_rules, language_id, sentence_pieces, url_rules
+from eventide.llm import host_rules, language_id, line_quality, sentence_pieces, simhash, url_rules
 from eventide.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -20,11 +20,21 @@ def tokenizer_model(spark: SparkSession, folder: str | None = None) -> bytes:
     return sentence_pieces.read_model(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, learnt from labelled documents."""
+    return line_quality.document_quality(*(read_table(spark, tables_dir, t) for t in ("documents", "labels")))
+
+
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded into pieces and decoded again, as counts and digests."""
     return sentence_pieces.piece_digests(read_table(spark, tables_dir, "documents"), tokenizer_model(spark))
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and group of near-duplicates."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's URL judged by allow and block rules."""
     return url_rules.page_verdicts(read_table(spark, tables_dir, "pages"))
