@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.llm import host_rules, language_id, line_quality, line_repeats, sentence_pieces, simhash, url_rules
+from eventide.llm import host_rules, language_id, latent_leaks, line_quality, line_repeats, sentence_pieces, simhash, url_rules
 from eventide.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -31,6 +31,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return line_repeats.without_repeats(docs)
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, with the items."""
+    return latent_leaks.leaked_items(*(read_table(spark, tables_dir, t) for t in ("documents", "benchmark")))
+
+
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded into pieces and decoded again, as counts and digests."""
     return sentence_pieces.piece_digests(read_table(spark, tables_dir, "documents"), tokenizer_model(spark))

@@ -161,15 +161,35 @@ def links(prints: DataFrame) -> DataFrame:
     return rows.select("place", "part", "visits", "fingerprint", "node").mapInArrow(_compare, LINKS)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Every document's fingerprint and component: the least doc_id that links lead to.
+def _grouped(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, fingerprint, component) of every document; `version` is a hash of its text.
 
-    Documents without words have fingerprint zero and are linked like others.
     Fingerprints are written once to the session's checkpoint folder; equal
     ones are reduced to one before anything is compared.
     """
-    prints = fingerprints(docs.select("doc_id", "text")).select("doc_id", "fingerprint").checkpoint()
+    prints = fingerprints(docs.select("doc_id", "text")).select("doc_id", F.xxhash64("text").alias("version"), "fingerprint").checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
     groups = connected_components(links(distinct))
-    named = distinct.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    named = distinct.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
+    return prints.join(named, "fingerprint")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Every document's fingerprint and component: the least doc_id that links lead to.
+
+    Documents without words have fingerprint zero and are linked like others.
+    """
+    return _grouped(docs).select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents without near-duplicates: of each group the one with the least id stays.
+
+    Rows that repeat both id and text of the one that stays are the same
+    document and stay too. A document without id forms a group with those of
+    its own fingerprint if no document with an id is near.
+    """
+    apart = F.when(F.col("component").isNull(), F.col("fingerprint"))
+    kept = _grouped(docs).groupBy("component", apart.alias("apart")).agg(F.min(F.struct("doc_id", "version")).alias("kept")).select("kept.*").distinct()
+    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    return whole.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("version")), "left_semi").select("doc.*")
