@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.texts import bound
+
 WINDOW_LINES = 3
 
 
@@ -17,11 +19,6 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _bound(value: Column, use) -> Column:
-    """`use` applied to a value that is computed once, however often the expression names it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _windows(lines: Column) -> Column:
     """Hashes and place of every window over the lines that hold anything but white space."""
 
@@ -33,7 +30,7 @@ def _windows(lines: Column) -> Column:
         return F.when(size >= 0, F.transform(F.sequence(F.lit(0), F.greatest(size, F.lit(0))), window))
 
     hashed = F.transform(lines, lambda line, i: F.when(F.trim(line) != "", F.struct(F.xxhash64(line).alias("hash"), i.alias("line"))))
-    return _bound(F.array_compact(hashed), within)
+    return bound(F.array_compact(hashed), within)
 
 
 def _without(text: Column, covered: Column) -> Column:
@@ -41,11 +38,11 @@ def _without(text: Column, covered: Column) -> Column:
 
     def rest(lines: Column) -> Column:
         filled = F.array_compact(F.transform(lines, lambda line, i: F.when(F.trim(line) != "", i)))
-        gone = _bound(filled, lambda places: F.transform(covered, lambda nth: places[nth]))
+        gone = bound(filled, lambda places: F.transform(covered, lambda nth: places[nth]))
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
         return F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
 
-    return _bound(_lines(text), rest)
+    return bound(_lines(text), rest)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.llm import host_rules, language_id, latent_leaks, line_quality, line_repeats, sentence_pieces, simhash, url_rules
+from eventide.llm import host_rules, language_id, latent_leaks, line_quality, line_repeats, personal_data, sentence_pieces, simhash, url_rules
 from eventide.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -51,6 +51,11 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_rules.page_verdicts(read_table(spark, tables_dir, "pages"))
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return personal_data.document_spans(read_table(spark, tables_dir, "documents"))
+
+
 def host_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document measured, and judged together with its host."""
     return host_rules.document_verdicts(read_table(spark, tables_dir, "documents"))

@@ -53,6 +53,11 @@ def pieces(texts: list[str], overlap: int = 0, step: int = STEP_CHARS) -> Iterat
         yield np.array(rows), group
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` applied to a value that is computed once, however often the expression names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """True for the documents kept out of training: those of the first of `folds` hash folds."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0
