@@ -136,15 +136,23 @@ def exit_pages(events: DataFrame) -> DataFrame:
     return last.groupBy("day", F.col("_last.page").alias("page")).agg(F.count(F.lit(1)).alias("exits"))
 
 
+def _first_event() -> Column:
+    """Time, page and source of a group's earliest event; a known source goes before none."""
+    return F.min(F.struct("event_ts", "page", F.col("utm_source").isNull().alias("unknown"), "utm_source"))
+
+
 def cart_abandonment(events: DataFrame) -> DataFrame:
     """Per UTC day and traffic source: sessions that added to the cart, those
-    of them with no purchase that day, and the abandoned share."""
-    per_session = events.groupBy(F.to_date("event_ts").alias("day"), "utm_source", "session_id").agg(
+    of them with no purchase that day, and the abandoned share.
+
+    A session counts once a day, under the source of its first event."""
+    per_session = events.groupBy(F.to_date("event_ts").alias("day"), "session_id").agg(
+        _first_event().alias("_first"),
         F.max(_is("add_to_cart").cast("int")).alias("_carted"),
         F.max(_is("purchase").cast("int")).alias("_purchased"),
     )
     carted = per_session.filter(F.col("_carted") == 1)
-    return carted.groupBy("day", "utm_source").agg(
+    return carted.groupBy("day", F.col("_first.utm_source").alias("utm_source")).agg(
         F.count(F.lit(1)).alias("carted_sessions"),
         F.count_if(F.col("_purchased") == 0).alias("abandoned_sessions"),
     ).withColumn("abandonment_rate", F.col("abandoned_sessions") / F.col("carted_sessions"))
@@ -154,13 +162,14 @@ def landing_pages(events: DataFrame) -> DataFrame:
     """Per UTC day, traffic source and first page: sessions and bounces.
 
     A session's landing page that day is the page of its earliest event
-    (ties by page); a bounce is a session with one event that day.
+    (ties by page), and its source is that event's; a bounce is a session
+    with one event that day.
     """
-    first = events.groupBy(F.to_date("event_ts").alias("day"), "utm_source", "session_id").agg(
-        F.min(F.struct("event_ts", "page")).alias("_first"),
+    first = events.groupBy(F.to_date("event_ts").alias("day"), "session_id").agg(
+        _first_event().alias("_first"),
         F.count(F.lit(1)).alias("_events"),
     )
-    return first.groupBy("day", "utm_source", F.col("_first.page").alias("page")).agg(
+    return first.groupBy("day", F.col("_first.utm_source").alias("utm_source"), F.col("_first.page").alias("page")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("_events") == 1).alias("bounces"),
     )

@@ -446,29 +446,30 @@ GROUP BY 1, 2
 
 CART_ABANDONMENT_SQL = """
 WITH per_session AS (
-    SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, utm_source, session_id,
+    SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, session_id,
+           min({'t': event_ts, 'p': page, 'n': utm_source IS NULL, 's': utm_source}) AS first_event,
            max(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) AS carted,
            max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS purchased
     FROM served_events
-    GROUP BY 1, 2, 3
+    GROUP BY 1, 2
 )
-SELECT day, utm_source,
+SELECT day, first_event.s AS utm_source,
        count(*)::BIGINT AS carted_sessions,
        count(*) FILTER (WHERE purchased = 0)::BIGINT AS abandoned_sessions,
        (count(*) FILTER (WHERE purchased = 0))::DOUBLE / count(*) AS abandonment_rate
 FROM per_session
 WHERE carted = 1
-GROUP BY day, utm_source
+GROUP BY 1, 2
 """
 
 LANDING_PAGES_SQL = """
 WITH first AS (
-    SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, utm_source, session_id,
-           min({'t': event_ts, 'p': page}) AS first_event, count(*) AS events
+    SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, session_id,
+           min({'t': event_ts, 'p': page, 'n': utm_source IS NULL, 's': utm_source}) AS first_event, count(*) AS events
     FROM served_events
-    GROUP BY 1, 2, 3
+    GROUP BY 1, 2
 )
-SELECT day, utm_source, first_event.p AS page,
+SELECT day, first_event.s AS utm_source, first_event.p AS page,
        count(*)::BIGINT AS sessions,
        count(*) FILTER (WHERE events = 1)::BIGINT AS bounces
 FROM first

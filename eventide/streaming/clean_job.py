@@ -71,14 +71,13 @@ class CleanFanOut:
         try:
             # one count fills the cache in parallel and tells an empty batch;
             # the writes keep the batch's partitions (one per topic partition
-            # or core), so they run in parallel; rejects are few and go to one
-            # file
+            # or core), so they run in parallel
             if parsed.count() == 0:
                 return
             silver, rejects = cleaning.split(parsed, now)
             write_batch(silver, self.outputs.silver, batch_id)
             write_topic_batch(cleaning.encode_cleaned(silver), self.outputs.cleaned, batch_id)
-            write_topic_batch(cleaning.encode_rejects(rejects).coalesce(1), self.outputs.dlq, batch_id)
+            write_topic_batch(cleaning.encode_rejects(rejects), self.outputs.dlq, batch_id)
         finally:
             parsed.unpersist()
 

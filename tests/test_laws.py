@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.functions.money import to_money
-from eventide.operators import curation, snapshots as snap
+from eventide.operators import curation, sessions, snapshots as snap
 from eventide.plans import curate, ingest, serving, snapshots
 from eventide.sources.tables import read_table
 
@@ -329,3 +329,13 @@ def test_next_event_gaps_match_a_sorted_replay(spark, request, folder):
     assert {r.page: r.views for r in dwell} == {p: len(v) for p, v in by_page.items()}
     for r in dwell:
         assert _rank_ok(by_page[r.page], r.p50_seconds, 0.5) and _rank_ok(by_page[r.page], r.p95_seconds, 0.95)
+
+
+def test_a_session_with_two_sources_counts_once(spark):
+    # Made-up events: the second source buys what the first one carted.
+    rows = [("s", "2026-03-02 10:00:00", "/a", "add_to_cart", "mail"), ("s", "2026-03-02 10:01:00", "/b", "purchase", None), ("t", "2026-03-02 11:00:00", "/a", "add_to_cart", "mail")]
+    events = spark.createDataFrame(rows, "session_id string, ts string, page string, event_type string, utm_source string").selectExpr("*", "CAST(ts AS timestamp) AS event_ts")
+    landed = sessions.landing_pages(events).collect()
+    assert [(r.utm_source, r.page, r.sessions, r.bounces) for r in landed] == [("mail", "/a", 2, 1)]
+    carted = sessions.cart_abandonment(events).collect()
+    assert [(r.utm_source, r.carted_sessions, r.abandoned_sessions) for r in carted] == [("mail", 2, 1)]
