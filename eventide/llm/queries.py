@@ -10,11 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.llm import host_rules, language_id, latent_leaks, line_quality, line_repeats, personal_data, sentence_pieces, simhash, url_rules
-from eventide.sources.tables import read_table
+from eventide.session import shared_dir
+from eventide.sources import tables
 
 MODEL_FILE = "piece_bpe_32k.model"
 
 
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table, in a session that has a folder for checkpoints."""
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return tables.read_table(spark, tables_dir, name)
+
+
 def tokenizer_model(spark: SparkSession, folder: str | None = None) -> bytes:
     """The SentencePiece model of a tokenizer folder, TOKENIZER_DIR by default."""
     return sentence_pieces.read_model(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE))
