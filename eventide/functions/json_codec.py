@@ -15,10 +15,19 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 _ENCODE_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "timeZone": "UTC", "ignoreNullFields": "true"}
 
+_DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Permissive parse of a JSON object against a declared schema."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    """Parse of text that is exactly one JSON object, against a declared schema.
+
+    Anything else (null, trailing text, two joined objects, single quotes)
+    gives null; a field of the wrong type is null and the others stay. The
+    text is parsed as the one member of an outer object, because the parser
+    by itself stops after the first value and ignores what follows.
+    """
+    outer = T.StructType([T.StructField("object", schema)])
+    return F.from_json(F.concat(F.lit('{"object":'), text, F.lit("}")), outer, _DECODE_OPTIONS)["object"]
 
 
 def encode_object(fields: list[str]) -> Column:
