@@ -180,24 +180,15 @@ def session_paths(events: DataFrame, depth: int = 3) -> DataFrame:
 
     A session's path is the pages of its first `depth` distinct (time, page)
     steps that day, in time order (ties by page), joined with " > "; shorter
-    sessions have shorter paths. Each step is a grouped `min` over
-    (time, page) of the steps not taken yet, so a crawler's session is
-    combined map-side instead of sorted in one task as a ranking window
-    would.
+    sessions have shorter paths. The limit on the rank is applied before the
+    shuffle, so only the first steps of a crawler's session ever move.
     """
-    steps = events.select(
-        F.to_date("event_ts").alias("day"), "session_id", F.struct("event_ts", "page").alias("_step")
-    ).dropDuplicates(["day", "session_id", "_step"])
     keys = ["day", "session_id"]
-    path = None
-    remaining = steps
-    for i in range(depth):
-        first = remaining.groupBy(*keys).agg(F.min("_step").alias(f"_p{i}"))
-        path = first if path is None else path.join(first, keys, "left")
-        if i + 1 < depth:
-            remaining = remaining.join(first, keys).filter(F.col("_step") > F.col(f"_p{i}")).select(*keys, "_step")
-    pages = [F.col(f"_p{i}.page") for i in range(depth)]
-    return path.groupBy("day", F.concat_ws(" > ", *pages).alias("path")).agg(F.count(F.lit(1)).alias("sessions"))
+    in_order = Window.partitionBy(*keys).orderBy("event_ts", "page")
+    steps = events.select(F.to_date("event_ts").alias("day"), "session_id", "event_ts", "page")
+    steps = steps.withColumn("_nth", F.dense_rank().over(in_order)).filter(F.col("_nth") <= depth)
+    path = steps.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct("_nth", "page"))).alias("_steps"))
+    return path.groupBy("day", F.concat_ws(" > ", "_steps.page").alias("path")).agg(F.count(F.lit(1)).alias("sessions"))
 
 
 def _next_event_gaps(events: DataFrame) -> DataFrame:
@@ -257,18 +248,14 @@ def referrer_revenue(events: DataFrame) -> DataFrame:
     """Per channel of a session's first event: sessions, purchases and revenue.
 
     The channel is the referrer of the session's earliest event (ties by
-    event id). Both per-session steps are grouped aggregates, so the join is
-    one row per session on each side.
+    event id).
     """
-    first = events.groupBy("session_id").agg(
-        F.min(F.struct("event_ts", "event_id", "referrer")).alias("_first")
-    ).select("session_id", referrer_channel(F.col("_first.referrer")).alias("channel"))
     per_session = events.groupBy("session_id").agg(
+        F.min(F.struct("event_ts", "event_id", "referrer")).alias("_first"),
         F.count_if(_is("purchase")).alias("_purchases"),
         F.sum(F.when(_is("purchase"), F.col("amount"))).alias("_revenue"),
     )
-    joined = first.join(per_session, "session_id")
-    return joined.groupBy("channel").agg(
+    return per_session.groupBy(referrer_channel(F.col("_first.referrer")).alias("channel")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("_purchases").alias("purchases"),
         F.coalesce(F.sum("_revenue"), F.lit(0).cast(total_type())).alias("revenue"),
