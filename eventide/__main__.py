@@ -50,7 +50,9 @@ def run_clean_job(spark: SparkSession) -> None:
         max_per_trigger=_max_per_trigger(),
         min_partitions=_min_partitions(),
     )
-    clean_job.start_clean_job(raw, settings.outputs, settings.checkpoint_root).awaitTermination()
+    # Each output runs on while another is down, so every query is waited for.
+    for query in clean_job.start_clean_job(raw, settings.outputs, settings.checkpoint_root):
+        query.awaitTermination()
 
 
 def run_curate_job(spark: SparkSession) -> None:

@@ -16,13 +16,17 @@ from eventide.functions.time import now_or, parse_instant
 EVENT_FIELDS = [c for c in SERVING_COLUMNS if c != "ingested_at"]
 
 
-def decode_cleaned(messages: DataFrame, fields: list[str] | None = None) -> DataFrame:
+# Where a decoded event came from, as far as its columns tell.
+MESSAGE_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "raw_json"]
+
+
+def decode_cleaned(messages: DataFrame, fields: list[str] | None = None, with_text: bool = False) -> DataFrame:
     """Cleaned-topic messages → typed event rows, without re-validation.
 
     `event_ts` is read back as an instant (null if unreadable); `cleaned_at`
     stays text. No default, trim or case change is applied. `fields` limits
     the parse to the named fields (and `event_ts`); the parser skips the
-    rest.
+    rest. `with_text` keeps the message's text as `raw_json`.
     """
     schema = CLEANED_EVENT
     if fields is not None:
@@ -32,6 +36,7 @@ def decode_cleaned(messages: DataFrame, fields: list[str] | None = None) -> Data
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_ts"),
+        *([F.col("value").cast("string").alias("raw_json")] if with_text else []),
         F.inline(F.array(json_codec.parse_object(F.col("value").cast("string"), schema))),
     )
     return decoded.withColumn("event_ts", parse_instant(F.col("event_ts")))
@@ -49,14 +54,22 @@ def serving_violation() -> Column:
     return F.coalesce(*missing, bad_amount)
 
 
-def conform(decoded: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Decoded events → serving rows, with a `violation` column (null = fits)."""
+def conform(decoded: DataFrame, now: datetime | None = None, with_message: bool = False) -> DataFrame:
+    """Decoded events → serving rows, with a `violation` column (null = fits).
+
+    A value that cannot be served is null in its column. `with_message` adds
+    `message`, the source of each row that does not fit: its text, as far as
+    `decoded` holds it, and its place in the topic.
+    """
+    source = F.struct(*[c for c in MESSAGE_COLUMNS if c in decoded.columns])
+    message = [F.when(serving_violation().isNotNull(), source).alias("message")] if with_message else []
     return decoded.select(
         *[c for c in EVENT_FIELDS if c != "amount"],
         to_money(F.col("amount")).alias("amount"),
         now_or(now).alias("ingested_at"),
         serving_violation().alias("violation"),
-    ).select(*SERVING_COLUMNS, "violation")
+        *message,
+    ).select(*SERVING_COLUMNS, "violation", *(["message"] if with_message else []))
 
 
 def conform_rows(decoded: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -65,8 +78,8 @@ def conform_rows(decoded: DataFrame, now: datetime | None = None) -> DataFrame:
 
 
 def set_aside(decoded: DataFrame, now: datetime | None = None) -> DataFrame:
-    """The rows that do not fit the serving table, with the reason."""
-    return conform(decoded, now).filter(F.col("violation").isNotNull())
+    """The rows that do not fit the serving table, with the reason and their message."""
+    return conform(decoded, now, with_message=True).filter(F.col("violation").isNotNull())
 
 
 def unique_events(rows: DataFrame, existing_ids: DataFrame) -> DataFrame:

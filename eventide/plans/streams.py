@@ -67,8 +67,7 @@ def clean_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         cleaned=FileTopic(f"{root}/cleaned_topic"),
         dlq=FileTopic(f"{root}/dlq_topic"),
     )
-    query = clean_job.start_clean_job(_raw_stream(spark, tables_dir), outputs, f"{root}/checkpoints", DRAIN)
-    _await([query])
+    _await(clean_job.start_clean_job(_raw_stream(spark, tables_dir), outputs, f"{root}/checkpoints", DRAIN))
     return spark.read.parquet(outputs.silver.path).select(*SILVER_COLUMNS)
 
 
@@ -76,7 +75,7 @@ def silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream valid raw events into a silver table; returns the table."""
     session.configure(spark)
     root = session.run_dir(spark, "silver")
-    query = clean_job.silver_query(_raw_stream(spark, tables_dir), f"{root}/silver", f"{root}/checkpoint", DRAIN)
+    query = clean_job.silver_query(_raw_stream(spark, tables_dir), TableTarget(f"{root}/silver"), f"{root}/checkpoint", DRAIN)
     _await([query])
     return spark.read.parquet(f"{root}/silver").select(*SILVER_COLUMNS)
 

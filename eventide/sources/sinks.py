@@ -65,11 +65,22 @@ def write_batch(df: DataFrame, target: TableTarget, batch_id: int, files: int |
     )
 
 
+# Errors of a read that mean that nothing has been written at the path yet.
+_NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "DELTA_PATH_DOES_NOT_EXIST"}
+
+
+def nothing_written(error: AnalysisException) -> bool:
+    """True when a read failed because the table does not exist yet, and for no other reason."""
+    return error.getCondition() in _NOTHING_WRITTEN
+
+
 def ensure_table(spark: SparkSession, target: TableTarget, schema: T.StructType) -> None:
     """Create the table with its schema if it does not exist yet."""
     try:
         spark.read.format(target.fmt).schema(schema).load(target.path).limit(0).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         spark.createDataFrame([], schema).write.format(target.fmt).mode("append").save(target.path)
 
 
@@ -77,7 +88,9 @@ def has_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """True when `path` holds a readable table with at least one row."""
     try:
         return not spark.read.format(fmt).load(path).limit(1).isEmpty()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return False
 
 

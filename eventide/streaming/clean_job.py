@@ -1,34 +1,24 @@
 """The cleaning job: raw topic → silver table, cleaned topic, dead-letter topic.
 
-The job is one streaming query. Each micro-batch is parsed once and kept
-in memory, then fanned out: valid events to the silver table and the
-cleaned topic, rejects to the dead-letter topic. Parsing the JSON is the
-costly step, so sharing it beats three queries that each re-read and
-re-parse the topic. The query's checkpoint records the offsets of every
-batch, and each output is written under the batch id: the silver table
-replaces its own `batch_id=<n>` partition, so a batch replayed after a stop
-lands once there, while the topics (Kafka or file topics) receive it at
-least once.
-
-`silver_query`, `cleaned_topic_query` and `dlq_query` run a single output
-as its own query with its own checkpoint, for deployments that scale or
-restart the outputs separately.
+Three streaming queries, one per output, each with its own checkpoint: an
+output that fails or falls behind leaves the others running and resumes from
+its own offsets. The time stamps come from the micro-batch and are stored
+with its offsets, so a batch replayed after a stop carries the same
+`cleaned_at` and consumers can recognise the copies. The silver table
+receives every batch once, a Kafka topic at least once.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventide.operators import cleaning
-from eventide.sources.sinks import TableTarget, write_batch
-from eventide.sources.tables import spread
-from eventide.sources.topics import KafkaTopic, Topic, write_topic_batch, write_topic_stream
+from eventide.sources.sinks import TableTarget
+from eventide.sources.topics import KafkaTopic, Topic, write_topic_stream
 
 
 @dataclass(frozen=True)
@@ -59,46 +49,26 @@ class CleanSettings:
         )
 
 
-class CleanFanOut:
-    """foreachBatch callback: parse once, write every output for the batch."""
-
-    def __init__(self, outputs: CleanOutputs):
-        self.outputs = outputs
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        now = datetime.now(timezone.utc)
-        parsed = cleaning.decode_raw(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # one count fills the cache in parallel and tells an empty batch;
-            # the writes keep the batch's partitions (one per topic partition
-            # or core), so they run in parallel
-            if parsed.count() == 0:
-                return
-            silver, rejects = cleaning.split(parsed, now)
-            write_batch(silver, self.outputs.silver, batch_id)
-            write_topic_batch(cleaning.encode_cleaned(silver), self.outputs.cleaned, batch_id)
-            write_topic_batch(cleaning.encode_rejects(rejects), self.outputs.dlq, batch_id)
-        finally:
-            parsed.unpersist()
-
-
 def start_clean_job(
     raw_stream: DataFrame, outputs: CleanOutputs, checkpoint_root: str, trigger: dict | None = None
-) -> StreamingQuery:
-    writer = raw_stream.writeStream.foreachBatch(CleanFanOut(outputs)).option(
-        "checkpointLocation", f"{checkpoint_root.rstrip('/')}/clean_job"
-    )
-    return _with_trigger(writer, trigger).start()
+) -> list[StreamingQuery]:
+    """Start the silver, cleaned-topic and dead-letter queries, in this order."""
+    root = checkpoint_root.rstrip("/")
+    return [
+        silver_query(raw_stream, outputs.silver, f"{root}/silver", trigger),
+        cleaned_topic_query(raw_stream, outputs.cleaned, f"{root}/cleaned_topic", trigger),
+        dlq_query(raw_stream, outputs.dlq, f"{root}/dlq", trigger),
+    ]
 
 
 def silver_query(
-    raw_stream: DataFrame, silver_path: str, checkpoint: str, trigger: dict | None = None
+    raw_stream: DataFrame, table: TableTarget, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Valid events appended to a Parquet silver table (exactly once)."""
+    """Valid events appended to the silver table (exactly once)."""
     silver = cleaning.clean(cleaning.decode_raw(raw_stream))
     writer = (
-        silver.writeStream.format("parquet")
-        .option("path", silver_path)
+        silver.writeStream.format(table.fmt)
+        .option("path", table.path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
@@ -113,7 +83,8 @@ def cleaned_topic_query(
 
 
 def dlq_query(raw_stream: DataFrame, topic: Topic, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    messages = cleaning.encode_rejects(cleaning.reject(cleaning.decode_raw(raw_stream)))
+    """Rejects published to the dead-letter topic; only the fields validation reads are parsed."""
+    messages = cleaning.encode_rejects(cleaning.reject(cleaning.decode_raw(raw_stream, [])))
     return _with_trigger(write_topic_stream(messages, topic, checkpoint), trigger).start()
 
 

@@ -164,7 +164,8 @@ def test_event_rows_skip_served_and_repeated_ids(spark):
     curate_job.start_event_rows(stream, sink, f"{root}/checkpoint", DRAIN).awaitTermination()
     rows = read_batches(spark, sink.appended, SERVING_EVENT)
     assert sorted(r.event_id for r in rows.collect()) == ["e1", "e2", "e4"]
-    assert spark.read.parquet(f"{root}/aside").count() == 1
+    (aside,) = spark.read.parquet(f"{root}/aside").collect()
+    assert (aside.message.raw_json, aside.message.kafka_offset) == ('{"event_id":"e3","event_type":"click"}', 4)
     # replaying the last batch adds nothing
     batch = curate_job.decoded_stream(spark.read.parquet(os.path.join(folder, "batch-002.parquet")))
     sink(batch, 2)
@@ -180,8 +181,9 @@ def test_clean_job_outputs(spark, sf001):
         silver=TableTarget(f"{root}/silver"), cleaned=FileTopic(f"{root}/cleaned"), dlq=FileTopic(f"{root}/dlq")
     )
     stream = read_topic_stream(spark, FileTopic(table_path(sf001, "raw_messages")))
-    clean_job.start_clean_job(stream, outputs, f"{root}/checkpoints", DRAIN).awaitTermination()
-    silver = spark.read.parquet(f"{root}/silver").drop("batch_id", "cleaned_at")
+    for query in clean_job.start_clean_job(stream, outputs, f"{root}/checkpoints", DRAIN):
+        query.awaitTermination()
+    silver = spark.read.parquet(f"{root}/silver").drop("cleaned_at")
     batch = ingest.clean_events(spark, sf001).drop("cleaned_at")
     assert silver.count() == batch.count()
     assert silver.exceptAll(batch).count() == 0
@@ -238,7 +240,8 @@ def test_clean_job_restart_neither_loses_nor_duplicates(spark):
 
     def run():
         stream = read_topic_stream(spark, FileTopic(source), max_per_trigger=1)
-        clean_job.start_clean_job(stream, outputs, f"{root}/checkpoints", DRAIN).awaitTermination()
+        for query in clean_job.start_clean_job(stream, outputs, f"{root}/checkpoints", DRAIN):
+            query.awaitTermination()
 
     names = sorted(os.listdir(staged))
     for name in names[:2]:
@@ -248,17 +251,59 @@ def test_clean_job_restart_neither_loses_nor_duplicates(spark):
         os.link(os.path.join(staged, name), os.path.join(source, name))
     run()
     silver = spark.read.parquet(outputs.silver.path)
-    assert sorted(r.batch_id for r in silver.select("batch_id").distinct().collect()) == [0, 1, 2, 3]
     batch = cleaning.clean(cleaning.decode_raw(spark.read.parquet(staged)))
     cols = ["kafka_key", "raw_json", "event_id", "event_type", "device", "country", "amount", "event_ts"]
     assert silver.count() == batch.count()
     assert silver.select(*cols).exceptAll(batch.select(*cols)).count() == 0
-    # replaying a committed batch rewrites it in place
-    fan_out = clean_job.CleanFanOut(outputs)
-    fan_out(spark.read.parquet(os.path.join(staged, names[3])), 3)
+    # a batch that was written but not recorded as done is replayed, and lands once
+    os.remove(f"{root}/checkpoints/silver/commits/3")
+    os.remove(f"{root}/checkpoints/silver/commits/.3.crc")
+    run()
     assert spark.read.parquet(outputs.silver.path).count() == batch.count()
 
 
+def test_a_stopped_output_leaves_the_others_running(spark):
+    source, root, staged = (tempfile.mkdtemp(prefix=p) for p in ("raw-", "run-", "staged-"))
+    _raw_topic_files(spark, staged, parts=2, per_part=50)
+    first, second = sorted(os.listdir(staged))
+    os.link(os.path.join(staged, first), os.path.join(source, first))
+    outputs = clean_job.CleanOutputs(
+        silver=TableTarget(f"{root}/silver"), cleaned=FileTopic(f"{root}/cleaned"), dlq=FileTopic(f"{root}/dlq")
+    )
+    stream = read_topic_stream(spark, FileTopic(source))
+    silver, cleaned, dlq = clean_job.start_clean_job(stream, outputs, f"{root}/checkpoints")
+    try:
+        silver.processAllAvailable()
+        before = spark.read.parquet(outputs.silver.path).count()
+        dlq.stop()
+        os.link(os.path.join(staged, second), os.path.join(source, second))
+        silver.processAllAvailable()
+        assert silver.isActive and cleaned.isActive
+        assert spark.read.parquet(outputs.silver.path).count() > before > 0
+    finally:
+        silver.stop()
+        cleaned.stop()
+
+
+def test_jobs_on_topics_without_usable_messages(spark):
+    """Empty topics, and topics of nothing but made-up broken messages, give empty tables."""
+    from eventide.plans import streams
+
+    for values in ([], [b"not json", b'{"event_id":"e1","event_ts":"never"}']):
+        tables = tempfile.mkdtemp(prefix="tables-")
+        for name in ("raw_messages", "cleaned_messages"):
+            os.mkdir(f"{tables}/{name}.parquet")
+            _write_batch(f"{tables}/{name}.parquet", 0, values, 0)
+        for job in (
+            streams.clean_stream_job,
+            streams.page_metrics_stream,
+            streams.funnel_stream,
+            streams.device_country_stream,
+            streams.sessions_per_minute_stream,
+        ):
+            assert job(spark, tables).count() == 0
+
+
 def test_state_partitions_apply_to_the_new_query_only(spark):
     folder, root = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="run-")
     _write_batch(folder, 0, [_cleaned_value("e0", _at(10, 0, 0))], 0)
