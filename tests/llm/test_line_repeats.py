@@ -37,3 +37,15 @@ def test_odd_rows(spark):
     assert found.columns == [*docs.columns, "n_removed"]
     assert {(r.h1, r.text, r.n_removed) for r in found.collect()} == {("a", passage, 0), ("b", None, 0), ("c", "four", 3), (None, "", 0), ("d", "p\nq\nr", 0), ("e", "p\nq\nr", 0)}
     assert line_repeats.without_repeats(docs.limit(0)).collect() == []
+
+
+def test_long_passages_of_one_or_two_lines(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    sentences = " ".join(f"{words(name, 12)}." for name in "abcde")
+    two = f"{words('f', 30)}\n{words('g', 21)}."
+    endless = words("h", 51)
+    docs = {1: sentences, 2: f"{two}\nown", 3: endless, 11: f"new\n{sentences}\nmore", 12: two, 13: f"{endless}\nlast", 14: f"{words('i', 30)}. {sentences} {words('j', 5)}."}
+    docs |= {15: words("a", 12) + ".", 16: f"{words('f', 30)}\nother"}
+    found = {r.doc_id: (r.text, r.n_removed) for r in line_repeats.without_repeats(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()}
+    cut = {11: ("new\nmore", 1), 12: ("", 2), 13: ("last", 1), 14: (f"{words('i', 30)}. {words('j', 5)}.", 1)}
+    assert found == {i: (text, 0) for i, text in docs.items()} | cut
