@@ -162,20 +162,25 @@ def links(prints: DataFrame) -> DataFrame:
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
-    """(doc_id, version, fingerprint, component) of every document; `version` is a hash of its text.
+    """(doc_id, version, fingerprint, group, component) of every document; `version` is a hash of its text.
 
     Fingerprints are written once to the session's checkpoint folder; equal
-    ones are reduced to one before anything is compared.
+    ones are reduced to one before anything is compared. They are the nodes
+    that links join, as they are never null. A group is named by its least
+    fingerprint; its component is its least doc_id, null if it has none.
     """
     prints = fingerprints(docs.select("doc_id", "text")).select("doc_id", F.xxhash64("text").alias("version"), "fingerprint").checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
-    groups = connected_components(links(distinct))
-    named = distinct.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
-    return prints.join(named, "fingerprint")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
+    groups = connected_components(links(distinct.select("fingerprint", F.col("fingerprint").alias("node"))))
+    groups = groups.select(F.col("node").alias("fingerprint"), F.col("component").alias("group"))
+    named = distinct.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
+    # Written, so that a group with very many fingerprints can be split in the join.
+    components = named.groupBy("group").agg(F.min("least").alias("component")).checkpoint()
+    return prints.join(named.join(components, "group").select("fingerprint", "group", "component"), "fingerprint")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Every document's fingerprint and component: the least doc_id that links lead to.
+    """Every document's fingerprint and component: the least doc_id that links lead to, null if none has an id.
 
     Documents without words have fingerprint zero and are linked like others.
     """
@@ -183,13 +188,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near-duplicates: of each group the one with the least id stays.
+    """The documents without near-duplicates: of each group the one with the least id stays; null ids come first.
 
     Rows that repeat both id and text of the one that stays are the same
-    document and stay too. A document without id forms a group with those of
-    its own fingerprint if no document with an id is near.
+    document and stay too.
     """
-    apart = F.when(F.col("component").isNull(), F.col("fingerprint"))
-    kept = _grouped(docs).groupBy("component", apart.alias("apart")).agg(F.min(F.struct("doc_id", "version")).alias("kept")).select("kept.*").distinct()
+    kept = _grouped(docs).groupBy("group").agg(F.min(F.struct("doc_id", "version")).alias("kept")).select("kept.*").distinct()
     whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
     return whole.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("version")), "left_semi").select("doc.*")

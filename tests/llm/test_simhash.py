@@ -80,3 +80,11 @@ def test_documents(spark):
     for doc_id, text, _ in rows[:-1]:
         assert found[doc_id].fingerprint == f"{plain_fingerprint(text or ''):016x}"
     assert simhash.near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_documents_without_id(spark):
+    large = (1 << 53) + 1
+    rows = [(None, "no other text is like this one"), (None, "nor is any like that"), (large, "a text of its own"), (large + 2, "A text of  its own"), (4, "the last of them")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert [(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).orderBy("doc_id").collect()] == [(None, None), (None, None), (4, 4), (large, large), (large + 2, large)]
+    assert {tuple(r) for r in simhash.one_of_each(docs).collect()} == {rows[i] for i in (0, 1, 2, 4)}
