@@ -9,11 +9,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.llm import host_rules, language_id, latent_leaks, line_quality, line_repeats, personal_data, sentence_pieces, simhash, url_rules
+from eventide.llm import byte_pairs, host_rules, language_id, latent_leaks, line_quality, line_repeats, personal_data, sentence_pieces, simhash, url_rules
 from eventide.session import shared_dir
 from eventide.sources import tables
 
 MODEL_FILE = "piece_bpe_32k.model"
+BYTE_PAIRS_FILE = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,9 +25,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, name)
 
 
-def tokenizer_model(spark: SparkSession, folder: str | None = None) -> bytes:
-    """The SentencePiece model of a tokenizer folder, TOKENIZER_DIR by default."""
-    return sentence_pieces.read_model(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE))
+def tokenizer_model(spark: SparkSession, folder: str | None = None, name: str = MODEL_FILE) -> bytes:
+    """A file of a tokenizer folder, TOKENIZER_DIR by default: the SentencePiece model, if not named otherwise."""
+    return sentence_pieces.read_model(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +74,8 @@ def host_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's predicted language."""
     return language_id.document_languages(read_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded into byte-pair tokens and decoded again, as counts and digests."""
+    return byte_pairs.token_digests(read_table(spark, tables_dir, "documents"), tokenizer_model(spark, name=BYTE_PAIRS_FILE))
