@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from eventide.llm.texts import text_udf
+from eventide.llm.texts import STEP_CHARS, grouped, text_udf
 
-# What a task keeps between batches of texts; both start anew when full.
-CACHED_WORDS = 500_000
-TRIE_NODES = 1_000_000
+# What a task keeps of the words that it met: their ids, and the trie, which starts anew when full.
+CACHED_WORDS = 300_000
+TRIE_NODES = 200_000
 RESULT = "struct<ids:binary,decoded:string>"
 # Characters that all Unicode versions class alike: up to Armenian, punctuation, Chinese.
 # Texts with others are split into words by the tokenizers library.
@@ -98,7 +98,7 @@ class Codec:
         # Every ending of a token, with the token's id if it is one itself.
         self.endings = {token[i:]: -1 for token in self.vocabulary for i in range(len(token))}
         self.endings |= {token: i for token, i in self.vocabulary.items() if i in usable}
-        self.apart = functools.lru_cache(maxsize=1 << 19)(lambda pair: not self._merge(*divmod(pair, size)))
+        self.apart = functools.lru_cache(maxsize=1 << 17)(lambda pair: not self._merge(*divmod(pair, size)))
 
     def _merge(self, left: int, right: int, until: int = NEVER) -> bool:
         """Whether a merge before `until` would join the two tokens' bytes across their border.
@@ -169,20 +169,27 @@ class Codec:
                 parts += [*self._words(text[at : mark.start()]), mark[0]]
                 at = mark.end()
             split.append(parts + self._words(text[at:]))
-        distinct = set().union(*split)
-        new = [word for word in distinct if word not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, distinct
-        for word in sorted(new):
+        new = sorted(word for word in set().union(*split) if word not in self.known)
+        for word in new:
             self.known[word] = self.packed[self.added[word]] if word in self.added else self._add(word.encode())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        # Frequent words come first; those met when the cache is full serve these texts only.
+        for word in new[: max(len(self.known) - CACHED_WORDS, 0)]:
+            del self.known[word]
+        return ids
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids; bytes that are no valid UTF-8 become replacement characters."""
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
     def __call__(self, texts: list[str | None]) -> pa.Array:
-        ids = self.encode([text or "" for text in texts])
+        # Words are split group by group, as they take far more memory than their text.
+        found = [self._coded([])]
+        for group in grouped((text or "" for text in texts), STEP_CHARS):
+            found.append(self._coded(self.encode(group)))
+        return pa.concat_arrays(found)
+
+    def _coded(self, ids: list[bytes]) -> pa.Array:
         return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(self.decode, ids), pa.string())], ["ids", "decoded"])
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.texts import text_udf
+from eventide.llm.texts import grouped, text_udf
 
 MIN_WORDS = 12
 WORD = re.compile(r"[^ \t-\r]+")
@@ -185,21 +185,8 @@ def find_runs(words: np.ndarray, min_words: int = MIN_WORDS) -> np.ndarray:
     return runs[np.lexsort((runs[:, 2], runs[:, 0]))]
 
 
-def _grouped(texts: list[list[str]]) -> Iterator[list[list[str]]]:
-    """Whole texts in groups of about `STEP_WORDS` words."""
-    group, size = [], 0
-    for words in texts:
-        if group and size + len(words) > STEP_WORDS:
-            yield group
-            group, size = [], 0
-        group.append(words)
-        size += len(words)
-    if group:
-        yield group
-
-
-def _search(group: list[list[str]]) -> Iterator[tuple[np.ndarray, list[str]]]:
-    """Each text's runs, by word number, and its words without the repetitions."""
+def _search(group: list[list[str]]) -> Iterator[tuple[int, np.ndarray, str]]:
+    """Each text's number of words, its runs by word number, and the text without the repetitions."""
     sizes = np.array([len(words) for words in group])
     codes = pa.array([w for words in group for w in words], pa.string()).dictionary_encode()
     # The text's number goes before the word's, so that texts have no words in common.
@@ -208,23 +195,26 @@ def _search(group: list[list[str]]) -> Iterator[tuple[np.ndarray, list[str]]]:
     of_text = np.searchsorted(begins + sizes, runs[:, 0], side="right")
     first = np.searchsorted(of_text, np.arange(len(group) + 1))
     for i, words in enumerate(group):
+        size = len(words)
         own = runs[first[i] : first[i + 1]] - [begins[i], begins[i], 0]
         if len(own):
-            change = np.zeros(len(words) + 1, dtype=np.int64)
+            change = np.zeros(size + 1, dtype=np.int64)
             np.add.at(change, own[:, 0] + own[:, 2], 1)
             np.add.at(change, own[:, 1], -1)
             words = [words[k] for k in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
-        yield own, words
+        yield size, own, " ".join(words)
 
 
 def _runs_of(texts: list[str | None]) -> pa.Array:
-    texts = [WORD.findall(text or "") for text in texts]
-    found = [result for group in _grouped(texts) for result in _search(group)]
-    runs = np.concatenate([np.zeros((0, 3), dtype=np.int64), *(own for own, _ in found)])
+    # Words are split group by group, as they take far more memory than their text.
+    split = (WORD.findall(text or "") for text in texts)
+    found = [result for group in grouped(split, STEP_WORDS) for result in _search(group)]
+    sizes, own_runs, collapsed = zip(*found, strict=True) if found else ((), (), ())
+    runs = np.concatenate([np.zeros((0, 3), dtype=np.int64), *own_runs])
     columns = [pa.array(c) for c in (runs[:, 0], runs[:, 1] - runs[:, 0], runs[:, 2])]
-    offsets = pa.array(np.cumsum([0, *(len(own) for own, _ in found)]), pa.int32())
+    offsets = pa.array(np.cumsum([0, *map(len, own_runs)]), pa.int32())
     lists = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["start", "length", "period"]))
-    return pa.StructArray.from_arrays([pa.array(map(len, texts), pa.int64()), lists, pa.array((" ".join(w) for _, w in found), pa.string())], ["n_words", "runs", "collapsed"])
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), lists, pa.array(collapsed, pa.string())], ["n_words", "runs", "collapsed"])
 
 
 def periodic_runs(docs: DataFrame, text: str = "text", output: str = "repetition") -> DataFrame:

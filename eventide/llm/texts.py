@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,19 @@ def pieces(texts: list[str], overlap: int = 0, step: int = STEP_CHARS) -> Iterat
         yield np.array(rows), group
 
 
+def grouped(items: Iterable[list | str], limit: int) -> Iterator[list]:
+    """Whole texts or lists of words, in order, in groups of at most `limit` characters or words; a longer one is alone."""
+    group, size = [], 0
+    for item in items:
+        if group and size + len(item) > limit:
+            yield group
+            group, size = [], 0
+        group.append(item)
+        size += len(item)
+    if group:
+        yield group
+
+
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use` applied to a value that is computed once, however often the expression names it."""
     return F.transform(F.array(value), use)[0]

@@ -43,13 +43,13 @@ def test_common_characters_split_like_the_library():
         assert CODEC.words.findall(text) == [text[a:b] for _, (a, b) in CODEC.splitter.pre_tokenize_str(text)]
 
 
-def test_a_full_trie_or_cache_starts_anew(monkeypatch):
+def test_a_full_trie_or_cache_changes_nothing(monkeypatch):
     monkeypatch.setattr(bp, "TRIE_NODES", 5)
     monkeypatch.setattr(bp, "CACHED_WORDS", 3)
     codec = bp.Codec(SPEC)
     for text in ("one two three four", "two threes", "one fourth"):
         assert np.frombuffer(codec.encode([text])[0], "<u4").tolist() == library_ids(text)
-        assert len(codec.known) <= 7
+        assert len(codec.known) <= 3
 
 
 def test_vocabularies_with_other_rules_are_refused():
