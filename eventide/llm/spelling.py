@@ -10,15 +10,10 @@ many words that share a beginning or an ending. Words that meet are compared in
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RUN = re.compile("[A-Za-zÀ-ÿ]+")
+NO_LETTERS = "[^a-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MIN_CHARS = 5
 MIN_COUNT = 3
@@ -26,23 +21,15 @@ MIN_COUNT = 3
 FREQUENCY_RATIO = 2
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts: Counter[str] = Counter()
-        for text in batch.column(0).to_pylist():
-            counts.update(RUN.findall(text or ""))
-        yield pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["run", "n"])
-
-
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """(word, n) of the words of whole texts that have `MIN_CHARS` characters and occur `MIN_COUNT` times, or more.
 
     Words are runs of Latin letters, with A-Z lower-cased. Null and empty texts
-    have none. Each batch of texts is counted before anything is shuffled.
+    have none. Words are counted in each task before anything is shuffled.
     """
-    counts = docs.select(text).mapInArrow(_counted, "run string, n bigint").where(F.char_length("run") >= MIN_CHARS)
-    words = counts.groupBy(F.translate("run", UPPER, LOWER).alias("word")).agg(F.sum("n").alias("n"))
-    return words.where(F.col("n") >= MIN_COUNT)
+    words = docs.select(F.explode(F.split(F.translate(text, UPPER, LOWER), NO_LETTERS)).alias("word"))
+    counts = words.where(F.char_length("word") >= MIN_CHARS).groupBy("word").agg(F.count("*").alias("n"))
+    return counts.where(F.col("n") >= MIN_COUNT)
 
 
 def _meeting_points(word: Column, longer: int) -> Column:

@@ -1,6 +1,7 @@
 """Variants against a plain comparison of every word with every other."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -52,7 +53,7 @@ def test_chains_of_forms_lead_to_the_last(spark):
 def test_words_of_documents(spark):
     texts = [None, "", "Straße STRASSE straße's", "the Thé, théâtre ÉCOLE École×école", "colour colour colour colour color", "Colour1colour COLOR color", "x" * 20000]
     docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts * 3)], "text string, word long")
-    lowered = [run.translate({c: c + 32 for c in range(65, 91)}) for text in texts * 3 for run in spelling.RUN.findall(text or "")]
+    lowered = [run.translate({c: c + 32 for c in range(65, 91)}) for text in texts * 3 for run in re.findall("[A-Za-zÀ-ÿ]+", text or "")]
     counts = {word: n for word, n in Counter(lowered).items() if len(word) >= 5 and n >= 3}
     assert {tuple(r) for r in spelling.word_counts(docs).collect()} == set(counts.items())
     found = {r.word: r for r in spelling.document_variants(docs).collect()}
