@@ -15,6 +15,7 @@ TABLES = [
     "funnel_snapshots",
     "device_country_snapshots",
     "page_metric_snapshots",
+    "referrer_sources",
 ]
 
 

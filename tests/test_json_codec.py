@@ -21,6 +21,15 @@ SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("amoun
         ('{"amount":[1],"id":"a"}', ("a", None)),
         ('{"id":"a"} and more', (None, None)),
         ('{"id":"a"}{"id":"b"}', (None, None)),
+        ('{"id":"a"},"x":1', (None, None)),
+        ('{"id":"a"}} trailing', (None, None)),
+        ('{"id":"a"},"object":{"id":"b"}', (None, None)),
+        ('{"id":"a"},{"id":"b"}', (None, None)),
+        ('{"id":"a"}]', (None, None)),
+        ('{"id":"a"},{"end of text":1}] trailing', (None, None)),
+        ('{"id":"a","end of text":1}', ("a", None)),
+        ("{}", (None, None)),
+        ("null", (None, None)),
         ("{'id':'a'}", (None, None)),
         ('{"id":"a"', (None, None)),
         ("[1]", (None, None)),

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from eventide.plans import curate, ingest, serving, snapshots
+from eventide.plans import curate, ingest, journeys, serving, snapshots
 from tests.helpers import assert_same_rows, duckdb_rows, duckdb_rows_in_range
 
 # (query, its SQL statement, whether row order is part of the result)
@@ -44,6 +44,11 @@ CASES = [
     (serving.hourly_conversion_by_device, serving.HOURLY_CONVERSION_BY_DEVICE_SQL, False),
     (serving.referrer_revenue, serving.REFERRER_REVENUE_SQL, False),
     (serving.cart_abandonment, serving.CART_ABANDONMENT_SQL, False),
+    (journeys.ordered_funnel, journeys.ORDERED_FUNNEL_SQL, False),
+    (journeys.revenue_attribution, journeys.REVENUE_ATTRIBUTION_SQL, False),
+    (journeys.carted_together, journeys.CARTED_TOGETHER_SQL, False),
+    (journeys.utm_referrer_mismatch, journeys.UTM_REFERRER_MISMATCH_SQL, False),
+    (journeys.traffic_alerts, journeys.TRAFFIC_ALERTS_SQL, False),
     (snapshots.latest_funnel, snapshots.LATEST_FUNNEL_SQL, False),
     (snapshots.latest_device_country, snapshots.LATEST_DEVICE_COUNTRY_SQL, False),
     (snapshots.latest_page_metrics, snapshots.LATEST_PAGE_METRICS_SQL, False),
