@@ -25,7 +25,7 @@ from eventide.operators import metrics, snapshots
 from eventide.sources.sinks import TableTarget, read_batches
 from eventide.sources.tables import read_table, table_path
 from eventide.sources.topics import FileTopic, read_published, read_topic_stream
-from eventide.streaming import clean_job, curate_job
+from eventide.streaming import cart_reminders, clean_job, curate_job
 
 DRAIN = {"availableNow": True}
 
@@ -247,3 +247,12 @@ def curate_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     _await(queries)
     return _appended_rows(spark, outputs.events)
+
+
+def cart_reminder_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One reminder per session that filled a cart and bought nothing within half an hour."""
+    session.configure(spark)
+    root = session.run_dir(spark, "cart-reminders")
+    target = TableTarget(f"{root}/reminders")
+    _await([cart_reminders.start_cart_reminders(_cleaned_stream(spark, tables_dir), target, f"{root}/checkpoint", DRAIN)])
+    return spark.read.schema(cart_reminders.REMINDER).parquet(target.path)
