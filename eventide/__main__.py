@@ -3,6 +3,11 @@
     python -m eventide clean-job           # raw topic → silver, cleaned topic, dead-letter topic
     python -m eventide curate-job          # cleaned topic → event rows and 1-minute metrics
     python -m eventide report NAME TABLES  # one named report over a folder of tables
+    python -m eventide raw-to-reports TABLES   # both jobs over the raw topic table, then its activity per minute
+
+TABLES may be the folder that the jobs fill (TABLE_ROOT). `--start` and `--end`
+limit a time-ranged report (ISO times, both inclusive, UTC without an offset),
+`--k` a ranking; `--last-minutes 15` is the dashboard's own range.
 
 The jobs read their settings from the environment: KAFKA_BOOTSTRAP,
 RAW_TOPIC, CLEANED_TOPIC, DLQ_TOPIC, CURATED_TOPIC, TABLE_ROOT, TABLE_FORMAT,
@@ -15,16 +20,23 @@ SERVING_JDBC_URL, SERVING_JDBC_USER, SERVING_JDBC_PASSWORD.
 from __future__ import annotations
 
 import argparse
+import inspect
+import logging
 import os
+from datetime import datetime
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide import session
-from eventide.plans import curate, ingest, serving, snapshots
+from eventide.functions.time import last_minutes
+from eventide.plans import chain, curate, ingest, journeys, serving, snapshots
 from eventide.sources.topics import KafkaTopic, read_topic_stream
 from eventide.streaming import clean_job, curate_job
 
-REPORT_MODULES = (ingest, curate, serving, snapshots)
+REPORT_MODULES = (ingest, curate, serving, snapshots, journeys)
+POLL_SECONDS = 5
 
 
 def _topic(name: str, default: str) -> KafkaTopic:
@@ -41,6 +53,23 @@ def _min_partitions() -> int | None:
     return int(value) if value else None
 
 
+def wait_for_all(queries: list[StreamingQuery]) -> None:
+    """Wait until every query has ended; report a failure at once and let the others run on."""
+    running, failures = list(queries), []
+    while running:
+        for query in list(running):
+            try:
+                ended = query.awaitTermination(POLL_SECONDS)
+            except StreamingQueryException as failure:
+                logging.getLogger("eventide").error("a query failed, the others run on: %s", failure)
+                failures.append(failure)
+                ended = True
+            if ended:
+                running.remove(query)
+    if failures:
+        raise failures[0]
+
+
 def run_clean_job(spark: SparkSession) -> None:
     settings = clean_job.CleanSettings.from_env()
     raw = read_topic_stream(
@@ -50,9 +79,7 @@ def run_clean_job(spark: SparkSession) -> None:
         max_per_trigger=_max_per_trigger(),
         min_partitions=_min_partitions(),
     )
-    # Each output runs on while another is down, so every query is waited for.
-    for query in clean_job.start_clean_job(raw, settings.outputs, settings.checkpoint_root):
-        query.awaitTermination()
+    wait_for_all(clean_job.start_clean_job(raw, settings.outputs, settings.checkpoint_root))
 
 
 def run_curate_job(spark: SparkSession) -> None:
@@ -75,11 +102,15 @@ def run_curate_job(spark: SparkSession) -> None:
         query.stop()
 
 
-def run_report(spark: SparkSession, name: str, tables_dir: str, rows: int) -> None:
+def run_report(spark: SparkSession, name: str, tables_dir: str, rows: int, **options) -> None:
+    """Print a report; options that are None are left at the report's defaults."""
     for module in REPORT_MODULES:
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
-            job(spark, tables_dir).show(rows, truncate=False)
+            given = {option: value for option, value in options.items() if value is not None}
+            if unknown := given.keys() - inspect.signature(job).parameters.keys():
+                raise SystemExit(f"{name} takes no {', '.join(sorted(unknown))}")
+            job(spark, tables_dir, **given).show(rows, truncate=False)
             return
     raise SystemExit(f"no report named {name}")
 
@@ -91,8 +122,14 @@ def main(argv: list[str] | None = None) -> None:
     sub.add_parser("curate-job")
     report = sub.add_parser("report")
     report.add_argument("name")
-    report.add_argument("tables_dir")
-    report.add_argument("--rows", type=int, default=20)
+    report.add_argument("--k", type=int)
+    whole = sub.add_parser("raw-to-reports")
+    for command in (report, whole):
+        command.add_argument("tables_dir")
+        command.add_argument("--rows", type=int, default=20)
+        command.add_argument("--start", type=datetime.fromisoformat)
+        command.add_argument("--end", type=datetime.fromisoformat)
+        command.add_argument("--last-minutes", type=int)
     args = parser.parse_args(argv)
     spark = session.configure(SparkSession.builder.appName(f"eventide-{args.command}").getOrCreate())
     if args.command == "clean-job":
@@ -100,7 +137,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "curate-job":
         run_curate_job(spark)
     else:
-        run_report(spark, args.name, args.tables_dir, args.rows)
+        start, end = last_minutes(args.last_minutes) if args.last_minutes else (args.start, args.end)
+        if args.command == "report":
+            run_report(spark, args.name, args.tables_dir, args.rows, start=start, end=end, k=args.k)
+        else:
+            chain.raw_to_reports_job(spark, args.tables_dir, start, end).orderBy("minute", "event_type").show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

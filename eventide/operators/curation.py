@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from eventide.functions import json_codec
 from eventide.functions.money import fits_money, to_money
-from eventide.functions.schemas import CLEANED_EVENT, SERVING_COLUMNS, SERVING_REQUIRED
+from eventide.functions.schemas import AGGREGATE_MONEY, CLEANED_EVENT, SERVING_COLUMNS, SERVING_REQUIRED
 from eventide.functions.time import now_or, parse_instant
 
 EVENT_FIELDS = [c for c in SERVING_COLUMNS if c != "ingested_at"]
@@ -82,6 +82,22 @@ def set_aside(decoded: DataFrame, now: datetime | None = None) -> DataFrame:
     return conform(decoded, now, with_message=True).filter(F.col("violation").isNotNull())
 
 
+def metric_violation(columns: list[str], money: tuple[str, ...]) -> Column:
+    """Why a 1-minute metric row cannot be served, or null when it can.
+
+    All columns but the mean latency and money are required; missing money is
+    zero, and money beyond twelve integer digits cannot be stored.
+    """
+    missing = [F.when(F.col(c).isNull(), f"missing_{c}") for c in columns if c not in (*money, "avg_latency_ms")]
+    return F.coalesce(*missing, *(F.when(~fits_money(F.col(c), AGGREGATE_MONEY), f"{c}_out_of_range") for c in money))
+
+
+def served_metrics(rows: DataFrame, money: tuple[str, ...]) -> DataFrame:
+    """Metric rows without a violation in the serving tables' types: money as two-place decimals, zero by default."""
+    fits = rows.where(metric_violation(rows.columns, money).isNull())
+    return fits.withColumns({c: F.coalesce(to_money(F.col(c), AGGREGATE_MONEY), F.lit(0).cast(AGGREGATE_MONEY)) for c in money})
+
+
 def unique_events(rows: DataFrame, existing_ids: DataFrame) -> DataFrame:
     """Rows whose event id is not served yet, one per event id.
 

@@ -87,6 +87,16 @@ def event_volume_wide(events: DataFrame, start: Bound = None, end: Bound = None)
     return order_by_time(per_minute, "time")
 
 
+def minute_activity(events: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Per minute and event type in the range: events, exact distinct sessions and the exact sum of amounts."""
+    ranged = time_range(events, "event_ts", start, end)
+    return ranged.groupBy(F.date_trunc("minute", "event_ts").alias("minute"), "event_type").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(total_type()).alias("total_amount"),
+    )
+
+
 def revenue_total(events: DataFrame, start: Bound = None, end: Bound = None) -> DataFrame:
     """Exact decimal sum of purchase amounts in the range; 0.00 when there are none."""
     ranged = time_range(events, "event_ts", start, end)

@@ -39,6 +39,13 @@ def event_volume_wide(spark: SparkSession, tables_dir: str, start: Bound = None,
     return reports.event_volume_wide(_events(spark, tables_dir), start, end)
 
 
+def minute_activity(spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Per minute and event type in the range: events, distinct sessions and the sum of
+    amounts.
+    """
+    return reports.minute_activity(_events(spark, tables_dir), start, end)
+
+
 def revenue_total(spark: SparkSession, tables_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """Exact decimal sum of purchase amounts in the range; 0.00 when there are
     none.

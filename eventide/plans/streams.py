@@ -131,11 +131,13 @@ def _metric_sinks(root: str) -> dict[str, curate_job.SnapshotSink]:
         "page_metrics": curate_job.SnapshotSink(
             gold=TableTarget(f"{root}/gold/page_metrics_1m"),
             serving=TableTarget(f"{root}/serving/page_metrics_1m"),
+            aside=TableTarget(f"{root}/serving/page_metrics_1m_set_aside"),
             money=("total_amount",),
         ),
         "funnel": curate_job.SnapshotSink(
             gold=TableTarget(f"{root}/gold/funnel_1m"),
             serving=TableTarget(f"{root}/serving/funnel_1m"),
+            aside=TableTarget(f"{root}/serving/funnel_1m_set_aside"),
             topic=FileTopic(f"{root}/curated_topic"),
             money=("revenue",),
             topic_fields=curate_job.FUNNEL_MESSAGE_FIELDS,
@@ -144,6 +146,7 @@ def _metric_sinks(root: str) -> dict[str, curate_job.SnapshotSink]:
         "device_country": curate_job.SnapshotSink(
             gold=TableTarget(f"{root}/gold/device_country_1m"),
             serving=TableTarget(f"{root}/serving/device_country_1m"),
+            aside=TableTarget(f"{root}/serving/device_country_1m_set_aside"),
             money=("revenue",),
         ),
     }

@@ -9,6 +9,8 @@ adding a second copy.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +109,12 @@ def read_batches(
     return df
 
 
+def unsent(rows: DataFrame, existing: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key `existing` does not hold yet; null dimensions equal each other."""
+    held = existing.select(*(F.col(c).alias(f"_held_{c}") for c in key))
+    return rows.join(held, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in key)), "left_anti")
+
+
 def write_jdbc(df: DataFrame, target: JdbcTarget, batch_id: int | None = None) -> None:
     """Append rows to a relational table without violating its key on replay.
 
@@ -121,5 +129,4 @@ def write_jdbc(df: DataFrame, target: JdbcTarget, batch_id: int | None = None) -
     if batch_id is not None and "batch_id" in key:
         # the check only needs this batch's rows; the filter runs in the database
         existing = existing.filter(F.col("batch_id") == F.lit(batch_id))
-    fresh = rows.join(existing.select(*key), on=key, how="left_anti")
-    fresh.write.mode("append").jdbc(target.url, target.table, properties=props)
+    unsent(rows, existing, key).write.mode("append").jdbc(target.url, target.table, properties=props)

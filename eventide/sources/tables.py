@@ -1,7 +1,8 @@
 """Batch reads of the pipeline's tables.
 
 A table lives at `<tables_dir>/<name>.parquet` (a file or a folder of
-files) and is read with its declared schema, so filters and projections
+files) or, in the folder that the streaming jobs write to, where the curating
+job fills it. It is read with its declared schema, so filters and projections
 reach the Parquet scan.
 """
 
@@ -11,10 +12,20 @@ import os
 
 from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from eventide.functions.schemas import TABLES
 
 
+# The serving tables by the names that the curating job gives them.
+FILLED_BY_JOB = {
+    "served_events": "events_cleaned",
+    "funnel_snapshots": "funnel_1m",
+    "device_country_snapshots": "device_country_1m",
+    "page_metric_snapshots": "page_metrics_1m",
+}
+
+
 def table_path(tables_dir, name: str) -> str:
     """`<tables_dir>/<name>.parquet`; `tables_dir` may be any path-like."""
     return f"{os.fspath(tables_dir).rstrip('/')}/{name}.parquet"
@@ -26,7 +37,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    try:
+        return reader.parquet(table_path(tables_dir, name))
+    except AnalysisException as error:
+        if name not in FILLED_BY_JOB or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    filled = reader.parquet(f"{os.fspath(tables_dir).rstrip('/')}/serving/{FILLED_BY_JOB[name]}")
+    return filled.select(*schema.names)
 
 
 def read_messages(spark: SparkSession, tables_dir: str, topic_table: str) -> DataFrame:
