@@ -25,7 +25,7 @@ from eventide.llm.texts import grouped, text_udf
 MIN_WORDS = 12
 WORD = re.compile(r"[^ \t-\r]+")
 # Words of several texts that are searched together; a longer text is searched alone.
-STEP_WORDS = 200_000
+STEP_WORDS = 100_000
 RESULT = "struct<n_words:bigint,runs:array<struct<start:bigint,length:bigint,period:bigint>>,collapsed:string>"
 
 
