@@ -21,6 +21,7 @@ from eventide.llm.texts import held_out, pieces, text_udf
 BUCKETS = 1 << 15
 SMOOTHING = 0.5
 UNKNOWN = "und"
+# Letters, and the few numbers such as ² and ½ that are no decimal digits.
 LETTER = re.compile(r"[^\W\d_]")
 COUNTS = "lang string, bucket int, n bigint"
 
@@ -55,7 +56,7 @@ class LanguageModel:
             np.add.at(totals, rows, np.add.reduceat(self.logs[found], starts, axis=0, dtype=np.float64))
         best = totals.argmax(axis=1)
         scores = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        known = [bool(LETTER.search(t)) for t in plain]
+        known = [any(found[0].isalpha() for found in LETTER.finditer(t)) for t in plain]
         names = [self.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.where(known, scores, 0.0))], ["lang", "score"])
 
@@ -98,7 +99,8 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMode
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", output: str = "language") -> DataFrame:
     """Add a struct column: the likeliest language and its posterior probability.
 
-    A null text, or one without any letter, is `und` with score 0. Every
+    A null text, or one without any letter, is `und` with score 0. Of equally
+    likely languages the first in the model's order is taken. Every
     column of `docs` stays; one already named like `output` is replaced.
     """
     return docs.withColumn(output, text_udf(lambda: model, "struct<lang:string,score:double>")(F.col(text)))

@@ -16,11 +16,11 @@ def test_held_out_accuracy(spark, sf001):
 
 def test_odd_texts(spark):
     rows = [(i, "the cat and the dog " * 3, "en", None) for i in range(20)] + [(i, "der hund und die katze " * 3, "de", None) for i in range(20, 40)]
-    rows += [(90, None, "en", None), (91, "", "de", None), (92, "12 ##", None, None), (93, "und die " * 200_000, None, "x"), (94, "th", None, None)]
+    rows += [(90, None, "en", None), (91, "", "de", None), (92, "12 ##", None, None), (93, "und die " * 200_000, None, "x"), (94, "th", None, None), (95, "2² ½ ① Ⅳ", None, None), (96, "½ the cat", None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
     model = language_id.fit(docs)
     found = {r.doc_id: r.language for r in language_id.identify(docs, model).collect()}
-    assert [found[i].lang for i in (0, 25, 90, 91, 92, 93)] == ["en", "de", "und", "und", "und", "de"]
+    assert [found[i].lang for i in (0, 25, 90, 91, 92, 93, 95, 96)] == ["en", "de", "und", "und", "und", "de", "und", "en"]
     assert found[90].score == 0 and all(0 <= r.score <= 1 for r in found.values())
     assert language_id.identify(docs.limit(0), model).collect() == []
 
