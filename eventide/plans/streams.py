@@ -258,4 +258,4 @@ def cart_reminder_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = session.run_dir(spark, "cart-reminders")
     target = TableTarget(f"{root}/reminders")
     _await([cart_reminders.start_cart_reminders(_cleaned_stream(spark, tables_dir), target, f"{root}/checkpoint", DRAIN)])
-    return spark.read.schema(cart_reminders.REMINDER).parquet(target.path)
+    return spark.read.schema(cart_reminders.REMINDER).parquet(target.path).drop("batch_id")
