@@ -8,7 +8,10 @@ covered units are merged, and the text is put together from the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.texts import bound
@@ -20,6 +23,12 @@ UNIT_WORDS = 25
 LONG = rf"^\s*+(?:\S++\s++){{{UNIT_WORDS}}}\S"
 WORD_END = r"\s++(?=\S)"
 SENTENCE_END = r"[.!?…]['\"’”»)\]]*+\s++(?=\S)|[。！？](?=[^\s。！？])"
+# The same for text without the wider marks; looking for ASCII marks alone takes a third of the time.
+WIDE_MARKS = "…。！？"
+ASCII_SENTENCE_END = r"[.!?]['\"’”»)\]]*+\s++(?=\S)"
+# Windows that are most frequent in a sample of the documents are dealt over all tasks.
+HOT_WINDOWS = 2000
+HOT_SAMPLE = 0.01
 
 
 def _is_long(text: Column) -> Column:
@@ -32,6 +41,11 @@ def _split_after(line: Column, pattern: str) -> Column:
     return F.split(F.regexp_replace(line, pattern, "$0\n"), "\n")
 
 
+def _sentences(line: Column) -> Column:
+    wide = functools.reduce(operator.or_, (line.contains(mark) for mark in WIDE_MARKS))
+    return F.when(wide, _split_after(line, SENTENCE_END)).otherwise(_split_after(line, ASCII_SENTENCE_END))
+
+
 def _parts(sentence: Column) -> Column:
     """A sentence in up to three parts of about as many words each, so that a long one fills a window by itself."""
 
@@ -49,7 +63,7 @@ def _units(text: Column) -> Column:
     """A text's units in order, each with the number of its line; how a line is split depends on that line alone."""
 
     def split(line: Column) -> Column:
-        return F.when(_is_long(line), F.flatten(F.transform(_split_after(line, SENTENCE_END), _parts))).otherwise(F.array(line))
+        return F.when(_is_long(line), F.flatten(F.transform(_sentences(line), _parts))).otherwise(F.array(line))
 
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
     return F.flatten(F.transform(lines, lambda line, i: F.transform(split(line), lambda unit: F.struct(i.alias("line"), unit.alias("text")))))
@@ -86,7 +100,28 @@ def _without(text: Column, covered: Column) -> Column:
     return bound(_units(text), rest)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def _later(docs: DataFrame, hot_sample: float) -> DataFrame:
+    """Every window that stands earlier too: its document, its place `nth`, and its `first` place.
+
+    One shuffle brings equal windows together, where the first in order is
+    known at once. Windows found often in a sample of the documents would
+    fill a task, so they are spread by document, and their first places, at
+    most `HOT_WINDOWS`, are joined afterwards. The sample decides only where
+    a window is compared, never whether.
+    """
+    found = lambda rows: rows.select("doc_id", F.xxhash64("text").alias("version"), F.inline(_windows(_units(F.col("text")))))
+    often = found(docs.sample(hot_sample, 1)).groupBy("h1", "h2").count().orderBy(F.desc("count"), "h1", "h2").limit(HOT_WINDOWS)
+    place = F.struct("doc_id", "version", "nth")
+    spread = F.when(F.col("count").isNotNull(), F.xxhash64("doc_id", "version"))
+    windows = found(docs).join(F.broadcast(often), ["h1", "h2"], "left").withColumn("spread", spread).drop("count")
+    equal = Window.partitionBy("h1", "h2", "spread").orderBy("doc_id", "version", "nth").rowsBetween(Window.unboundedPreceding, 0)
+    placed = windows.withColumn("first", F.first(place).over(equal)).where(F.col("spread").isNotNull() | (place != F.col("first"))).checkpoint()
+    firsts = placed.where("spread IS NOT NULL").groupBy("h1", "h2").agg(F.min(place).alias("first_of_all"))
+    joined = placed.join(F.broadcast(firsts), ["h1", "h2"], "left").withColumn("first", F.coalesce("first_of_all", "first"))
+    return joined.where(place != F.col("first")).select("doc_id", "version", "nth", "first")
+
+
+def without_repeats(docs: DataFrame, hot_sample: float = HOT_SAMPLE) -> DataFrame:
     """The documents with repeated windows cut from `text`, and `n_removed`, the number of lines cut wholly or in part.
 
     The first occurrence, by doc_id and then by place, stays; null ids come
@@ -97,13 +132,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     that are cut, so a line repeated without end leaves three. Texts of fewer
     than three units stay as they are, null texts too, and so do rows that
     repeat both id and text of another. All columns of `docs` are kept; one
-    named `n_removed` is replaced.
+    named `n_removed` is replaced. The session needs a checkpoint folder.
     """
+    later = _later(docs.select("doc_id", "text"), hot_sample)
     version = F.xxhash64("text")
-    found = docs.select("doc_id", version.alias("version"), F.inline(_windows(_units(F.col("text")))))
-    place = F.struct("doc_id", "version", "nth")
-    firsts = found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("h1", "h2", "first")
-    later = found.join(firsts, ["h1", "h2"]).where(place != F.col("first"))
     same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & F.col("version").eqNullSafe(F.col("first.version"))
     begin = F.when(same, F.greatest("nth", F.col("first.nth") + WINDOW_UNITS)).otherwise(F.col("nth"))
     spans = later.select("doc_id", "version", begin.alias("from"), (F.col("nth") + WINDOW_UNITS - 1).alias("to")).where("from <= to")

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from eventide.llm import line_repeats
 
 
@@ -20,11 +23,12 @@ def plain(docs: dict[int, str]) -> dict[int, str]:
     return texts
 
 
-def test_against_a_plain_walk(spark):
+@pytest.mark.parametrize("hot_sample", [0.0, 0.3, 1.0])
+def test_against_a_plain_walk(spark, hot_sample):
     draw = random.Random(3)
     docs = {i: "\n".join(draw.choice(["a", "b", "c", "", " ", "d e"]) for _ in range(draw.randrange(14))) for i in range(150)}
     docs |= {200: "same line\n" * 5000, 201: "w " * 500_000, 202: "x\ny\nz", 203: "before\nx\ny\nz\nafter"}
-    found = line_repeats.without_repeats(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()
+    found = line_repeats.without_repeats(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), hot_sample).collect()
     assert {r.doc_id: r.text for r in found} == plain(docs)
     assert {r.doc_id: r.text for r in found}[203] == "before\nafter"
 
@@ -49,3 +53,11 @@ def test_long_passages_of_one_or_two_lines(spark):
     found = {r.doc_id: (r.text, r.n_removed) for r in line_repeats.without_repeats(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()}
     cut = {11: ("new\nmore", 1), 12: ("", 2), 13: ("last", 1), 14: (f"{words('i', 30)}. {words('j', 5)}.", 1)}
     assert found == {i: (text, 0) for i, text in docs.items()} | cut
+
+
+def test_sentences_end_alike_with_and_without_wide_marks(spark):
+    text = "One. Two!  Three?) Four.5 'Five.' Six?! Seven.\tEight .Nine. "
+    ends = line_repeats.SENTENCE_END, line_repeats.ASCII_SENTENCE_END
+    row = spark.range(1).select(*(line_repeats._split_after(F.lit(text), end) for end in ends), line_repeats._sentences(F.lit(text + "十。九…  X"))).first()
+    assert row[0] == row[1] and len(row[0]) == 7
+    assert row[2] == [*row[0], "十。", "九…  ", "X"]
