@@ -1,9 +1,11 @@
 """Document quality rules, judged per document and per host.
 
-Each text's measures fail or pass the base rules. Failures are summed by host,
-and each host's failure rate is shrunk towards the rate of all hosts by a beta
+Each text's measures fail or pass the rules. Failures are summed by host, and
+each host's failure rate is shrunk towards the rate of all hosts by a beta
 prior fitted to them, so that a host with few documents is not condemned by
-one. A host whose shrunk rate is high loses its other documents too.
+one. The shrunk rate decides how many symbols and repeated lines a host's
+documents may hold: the more of them fail, the fewer, and none at all pass on a
+host that mostly fails.
 """
 
 from __future__ import annotations
@@ -19,7 +21,12 @@ from eventide.llm.texts import text_udf
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+# Symbols or repeated lines for each word, on a host without failures.
+MAX_CLUTTER = 0.1
+# At this failure rate nothing is allowed any more.
 MAX_HOST_RATE = 0.5
+# Hosts with the most documents, whose verdicts are sent to all tasks.
+LARGE_HOSTS = 1000
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -64,6 +71,11 @@ def fails_base(measures: str = "measures") -> Column:
     return (n < MIN_WORDS) | (100 * F.col(f"{measures}.n_repeat_words") > MAX_REPEATED_PERCENT * n)
 
 
+def is_cluttered(rate: Column) -> Column:
+    """True for texts with more symbols or repeated lines than a host with this failure rate may have."""
+    return F.greatest("n_symbols", "n_dup_lines") >= (1 - rate / MAX_HOST_RATE) * MAX_CLUTTER * F.col("n_words")
+
+
 def host_rates(judged: DataFrame, host: str, failed: str) -> DataFrame:
     """Per host: documents, failures and the shrunk failure rate.
 
@@ -82,14 +94,25 @@ def host_rates(judged: DataFrame, host: str, failed: str) -> DataFrame:
     return hosts.withColumn("rate", (F.col("failures") + mean * strength) / (F.col("n") + strength))
 
 
+def _with_rates(judged: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add each document's host's `rate`, 0 without a host; no large host's documents meet in one task."""
+    large = rates.orderBy(F.desc("n"), "host").limit(LARGE_HOSTS).select("host", "rate")
+    known = judged.join(F.broadcast(large), "host", "left")
+    settled = F.col("rate").isNotNull() | F.col("host").isNull()
+    others = known.where(~settled).drop("rate").join(rates.select("host", "rate"), "host")
+    return known.where(settled).fillna(0.0, ["rate"]).unionByName(others)
+
+
 def document_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Measure every document and keep those that pass the base rules on a host that mostly passes.
+    """Measure every document, and keep those that pass the base rules and are not too cluttered for their host.
 
-    Documents without a host are judged by the base rules alone. The measures
-    are written to the session's checkpoint folder once, so texts are read once.
+    Documents without a host are judged as if on one without failures. Null
+    and empty texts fail; repeated rows are each judged and counted. The
+    measures are written to the session's checkpoint folder once, so texts are
+    read once.
     """
     judged = measured(docs.select("doc_id", F.col(host).alias("host"), "text")).select("doc_id", "host", "measures.*", fails_base().alias("base_failed")).checkpoint()
-    bad = host_rates(judged, "host", "base_failed").where(F.col("rate") > MAX_HOST_RATE).select("host", F.lit(True).alias("host_failed"))
-    return judged.join(bad, "host", "left").select(
-        "doc_id", *MEASURES, "base_failed", (~F.col("base_failed") & F.col("host_failed").isNull()).alias("kept")
+    rates = host_rates(judged.withColumn("failed", F.col("base_failed") | is_cluttered(F.lit(0.0))), "host", "failed")
+    return _with_rates(judged, rates).select(
+        "doc_id", *MEASURES, "base_failed", (~F.col("base_failed") & ~is_cluttered(F.col("rate"))).alias("kept"), F.col("rate").alias("host_rate")
     )

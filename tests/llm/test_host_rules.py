@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -37,6 +38,23 @@ def test_a_failing_host_loses_its_documents(spark):
     assert found[200].kept and found[301].kept and not found[300].kept and found[300].n_words == 0
 
 
+def cluttered(n: int) -> str:
+    return f"{words(100)} {'#' * n}"
+
+
+@pytest.mark.parametrize("large_hosts", [1, 1000])
+def test_hosts_decide_how_much_clutter_passes(spark, monkeypatch, large_hosts):
+    monkeypatch.setattr(host_rules, "LARGE_HOSTS", large_hosts)
+    hosts = {"clean": 0, "mixed": 30, "poor": 60}
+    rows = [(i, host, "short" if i % 100 < share else words(60, i)) for host, share in hosts.items() for i in range(300)]
+    rows += [(1000 + n, host, cluttered(n)) for host in [*hosts, None] for n in (0, 6, 50)]
+    found = host_rules.document_verdicts(spark.createDataFrame(rows, "doc_id long, source string, text string")).select("doc_id", "kept", "host_rate", "n_symbols").where("doc_id >= 1000").collect()
+    rates = sorted({r.host_rate for r in found})
+    assert len(found) == 12 and rates[0] == 0 and rates[1] < 0.05 and 0.25 < rates[2] < 0.35 and rates[3] > 0.5
+    kept = {(rates.index(r.host_rate), r.n_symbols) for r in found if r.kept}
+    assert kept == {(0, 0), (0, 6), (1, 0), (1, 6), (2, 0)}
+
+
 def test_empty_table(spark):
     assert host_rules.document_verdicts(spark.createDataFrame([], "doc_id long, source string, text string")).collect() == []
 
