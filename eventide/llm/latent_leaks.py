@@ -29,12 +29,14 @@ SEED = 7
 # Passages begin every STEP words and are twice as long.
 STEP = 16
 ITEM_WORDS = 48
-MIN_COSINE = 0.5
+# A passage with 0.6 of an item's words has about 0.45 at the worst offset; this leaves room for uneven weights.
+MIN_COSINE = 0.4
 # Shares of an item's words found in order: enough alone, and enough with its answer.
 COPY_SHARE = 0.8
 PARAPHRASE_SHARE = 0.6
-# Shorter items can't be told from ordinary language.
+# Shorter items must stand in a text word for word; those below the second bound can't be told from ordinary language.
 MIN_WORDS = 8
+MIN_EXACT_WORDS = 4
 # Benchmark text sent to the tasks at once; a larger benchmark takes more passes.
 BLOCK_BYTES = 16_000_000
 STEP_CHARS = 250_000
@@ -179,6 +181,12 @@ def _share(masks: dict, words: list[int]) -> float:
     return 1 - common(masks, words).bit_count() / masks["size"]
 
 
+def _sequences(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every `size` consecutive words."""
+    count = max(0, len(hashes) - size + 1)
+    return sum((hashes[k : k + count] * np.uint64(pow(PRIME, k + 1, 1 << 64)) for k in range(size)), np.zeros(count, dtype=np.uint64))
+
+
 @dataclass
 class Benchmark:
     """Items to look for: ids, texts, and the basis of the latent space."""
@@ -188,21 +196,30 @@ class Benchmark:
 
     def __post_init__(self):
         self.words, self.answers, vectors, self.owner = [], [], [], []
-        self.ids = []
+        self.ids, bounds = [], []
+        self.exact: dict[int, dict[int, list[int]]] = {}
         for item_id, text in self.items:
             hashes, _ = hashed_words([text])
             if len(hashes) < MIN_WORDS:
+                if len(hashes) >= MIN_EXACT_WORDS:
+                    self.exact.setdefault(len(hashes), {}).setdefault(int(_sequences(hashes, len(hashes))[0]), []).append(len(self.ids))
+                    self.ids.append(item_id)
+                    self.words.append(_masks(hashes.tolist()))
+                    self.answers.append(self.words[-1])
                 continue
             # Items carry no separate answer: it is what their last sentence says.
             last = [s for s in re.split(r"[.?!\n]+", text) if len(hashed_words([s])[0])][-1]
             for at in range(0, max(1, len(hashes) - STEP), ITEM_WORDS):
                 vectors.append(self.basis[_buckets(hashes[at : at + ITEM_WORDS])].sum(axis=0))
                 self.owner.append(len(self.ids))
+                # A short item fills only part of a passage.
+                bounds.append(min(MIN_COSINE, 0.9 * PARAPHRASE_SHARE * (len(hashes) / (2 * STEP)) ** 0.5))
             self.ids.append(item_id)
             self.words.append(_masks(hashes.tolist()))
             self.answers.append(_masks(hashed_words([last])[0].tolist()))
         self.vectors = _unit(np.array(vectors, dtype=np.float32).reshape(-1, self.basis.shape[1]))
         self.owner = np.array(self.owner, dtype=np.int64)
+        self.bounds = np.array(bounds, dtype=np.float32)
         self.overlap = max((len(t) for _, t in self.items), default=0) * 2
 
     def candidates(self, hashes: np.ndarray, text_of: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -214,14 +231,26 @@ class Benchmark:
         passages[follows] += blocks[follows + 1]
         passages = _unit(passages)
         for at in range(0, len(self.vectors), 4096):
-            rows, near = np.nonzero(passages @ self.vectors[at : at + 4096].T >= MIN_COSINE)
+            rows, near = np.nonzero(passages @ self.vectors[at : at + 4096].T >= self.bounds[at : at + 4096])
             yield from zip(owner[rows].tolist(), self.owner[near + at].tolist(), begins[rows].tolist(), strict=True)
 
+    def copies(self, hashes: np.ndarray, text_of: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(text, item) of every short item that stands in a text word for word."""
+        for size, known in self.exact.items():
+            sequences = _sequences(hashes, size)
+            for at in np.flatnonzero(np.isin(sequences, np.array(list(known), dtype=np.uint64))):
+                if text_of[at] == text_of[at + size - 1]:
+                    yield from ((int(text_of[at]), item) for item in known[int(sequences[at])])
+
     def __call__(self, texts: list[str | None]) -> pa.Array:
         found: list[dict[int, float]] = [{} for _ in texts]
         for rows, group in pieces([t or "" for t in texts], overlap=self.overlap, step=STEP_CHARS):
             hashes, text_of = hashed_words(group)
-            if not len(hashes) or not len(self.vectors):
+            if not len(hashes):
+                continue
+            for text, item in self.copies(hashes, text_of):
+                found[rows[text]][item] = 1.0
+            if not len(self.vectors):
                 continue
             bounds = np.searchsorted(text_of, np.arange(len(group) + 1))
             for text, item, at in self.candidates(hashes, text_of):
@@ -240,8 +269,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", output
     """Add the benchmark items that each whole text holds, with the share of the item's words found in order.
 
     A text holds an item if at least 0.8 of its words appear in order in one
-    place, or 0.6 of them together with its last sentence. Items of fewer
-    than eight words are left out. Null and empty texts hold none. All other
+    place, or 0.6 of them together with its last sentence. Items of four to
+    seven words must stand there word for word; shorter ones are left out. Null and empty texts hold none. All other
     columns stay; one named like `output` is replaced.
     """
     items = benchmark.select("item_id", "text").dropna().distinct()

@@ -60,3 +60,28 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, [x.item_id for x in r.leaks]) for r in found.collect()) == [(0, []), (1, [7]), (1, [7]), (2, [])]
     assert latent_leaks.leaked_items(docs.limit(0), items).collect() == []
     assert latent_leaks.leaked_items(docs, items.limit(0)).collect() == []
+
+
+def test_short_items_word_for_word(spark):
+    docs = {1: "so: Which river IS it, then", 2: "which river was it", 3: "which river", 4: "is it here", 5: "which river is it " * 3}
+    items = {1: "Which river is it?", 2: "which river is it", 3: "river is", 4: "what is the name of it now"}
+    found = latent_leaks.leaked_items(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.share) for r in found.collect()} == {(d, i, 1.0) for d in (1, 5) for i in (1, 2)}
+
+
+def test_paraphrases_against_brute_force(spark):
+    draw = random.Random(11)
+    items = {i: f"{prose(draw.randrange(8, 40))}. {prose(6)}." for i in range(60)}
+    docs, expected = {}, set()
+    for kept in (0.62, 0.7, 0.78):
+        for i, text in items.items():
+            question, answer, _ = text.split(".")
+            changed = " ".join(w if draw.random() < kept else prose(1) for w in question.split())
+            doc_id = len(docs)
+            docs[doc_id] = f"{prose(draw.randrange(60, 90))} {changed}{answer} {prose(60)}"
+            words, item = docs[doc_id].split(), text.replace(".", "").split()
+            if subsequence(item, words) >= 0.6 * len(item):
+                expected.add((doc_id, i))
+    found = latent_leaks.leaked_items(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert found <= expected and len(expected) > 100 and len(found) >= 0.9 * len(expected)
