@@ -40,8 +40,7 @@ SMALL = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # What must occur in a text before its kind is searched for.
 HINTS = ("@", r"[0-9]\.[0-9]", "[0-9]{2}|[0-9][ -][0-9]", r"\+[0-9]")
 AROUND = 12
-# Candidates learnt from at most, the share of finds a threshold must reach, and the trees.
-TRAINING_SPANS = 20_000
+# The share of finds a threshold must reach, and the trees.
 MIN_PRECISION = 0.98
 TREES, DEPTH = 10, 3
 
@@ -161,21 +160,24 @@ class SpanModel:
 
 
 def learn(docs: DataFrame, text: str = "text") -> SpanModel:
-    """Fit trees and thresholds on at most `TRAINING_SPANS` labelled proposals in hash order.
+    """Fit trees and thresholds on all labelled proposals; those in copies of a text count once.
 
-    A quarter of them sets the thresholds: the lowest score from which on
-    `MIN_PRECISION` of a kind's candidates are finds of the rules. Without
-    finds, or with nothing else, no proposal is taken.
+    Proposals with equal features are one weighted row. Three quarters of all
+    proposals, by hash, teach the trees and the others set the thresholds: the
+    lowest score from which on `MIN_PRECISION` of a kind's candidates are finds
+    of the rules. Without finds, or with nothing else, no proposal is taken.
     """
     spans = _searched(docs.select(F.col(text).alias("text")), "text").select(F.xxhash64("text").alias("of"), F.inline("_proposals")).where("label IS NOT NULL")
-    spans = spans.select("kind", "features", "label", F.xxhash64("of", "start", "kind").alias("draw")).orderBy("draw", "kind").limit(TRAINING_SPANS).checkpoint()
-    fitted = spans.where("draw % 4 != 0").withColumn("vector", array_to_vector("features"))
+    spans = spans.select("kind", "features", "label", F.xxhash64("of", "start", "kind").alias("draw")).withColumn("fitted", F.expr("draw % 4 != 0"))
+    # In a fixed order, as the trees' sums of fractions depend on it.
+    formats = spans.groupBy("fitted", "kind", "features", "label").agg(F.count_distinct("draw").cast("double").alias("n")).sortWithinPartitions("features", "label").checkpoint()
+    fitted = formats.where("fitted").withColumn("vector", array_to_vector("features"))
     if fitted.select("label").distinct().count() < 2:
         return SpanModel([], {})
-    model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(fitted)
+    model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="n", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(fitted)
     trees = [(float(w), t.toDebugString) for w, t in zip(model.treeWeights, model.trees, strict=True)]
     step = F.floor(SpanModel(trees, {}).score(F.col("features")) * 100).alias("step")
-    steps = spans.where("draw % 4 = 0").groupBy("kind", step).agg(F.sum("label"), F.count("*")).orderBy(F.desc("step")).collect()
+    steps = formats.where("NOT fitted").groupBy("kind", step).agg(F.sum(F.col("label") * F.col("n")), F.sum("n")).orderBy(F.desc("step")).collect()
     thresholds, sums = {}, {}
     for kind, at, finds, size in steps:
         found, seen = sums.get(kind, (0, 0))

@@ -62,5 +62,26 @@ def test_model_adds_numbers_that_look_like_finds(spark, sf001):
     assert added > 0 and not any(found[i] for i in clean)
 
 
+def test_a_rare_kind_among_many_others_has_a_threshold(spark):
+    # Made-up numbers and addresses.
+    rare = spark.range(20).selectExpr("concat('write to user', id, '@mail', id, '.example') AS text")
+    many = spark.range(60_000).selectExpr("concat('card 4111 1111 1111 1111 of order ', id, '-', lpad(id * 7919 % 100000000, 8, '0')) AS text")
+    assert personal_data.KINDS.index("email") in personal_data.learn(rare.union(many)).thresholds
+
+
+def test_copies_of_a_text_do_not_change_the_model(spark):
+    # Made-up numbers and addresses.
+    texts = [f"card 4111 1111 1111 1111 of order {i}-{i * 7919:08d}" for i in range(100)] + [f"write to user{i}@mail{i}.example" for i in range(20)]
+    copied = " and ".join(f"{i} 4111-1111-1111-1111" for i in range(20))
+    once = spark.createDataFrame([(t,) for t in [*texts, copied]], "text string")
+
+    def learnt(docs):
+        model = personal_data.learn(docs)
+        # The first line of a printed tree is its name.
+        return model.thresholds, [(weight, printed.splitlines()[1:]) for weight, printed in model.trees]
+
+    assert learnt(once.union(spark.range(3000).selectExpr(f"'{copied}' AS text"))) == learnt(once)
+
+
 def test_no_rows(spark):
     assert personal_data.document_spans(spark.createDataFrame([], "doc_id long, text string, hit string")).collect() == []
